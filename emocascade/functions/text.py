@@ -1,15 +1,9 @@
 """Column expressions that turn text into words, terms and term counts.
 
 Everything here is a built-in Spark expression, evaluated map-side inside
-the JVM: no Python UDF and no shuffle. A document's counts are computed
-from its own term array, so per-document statistics never need a
-``groupBy(doc_id, term)``.
-
-Each stage is materialised as its own column by :func:`with_term_counts`.
-Spark re-evaluates an outer expression each time a lambda references it,
-so the expressions below take *column names* of already projected arrays;
-Catalyst keeps an expensive column that is referenced more than once in
-its own projection instead of inlining it.
+the JVM: no Python UDF and no shuffle. The word array is projected as its
+own column first (:func:`with_terms`), so the n-gram expressions, which
+reference it several times, read it instead of re-running the regex.
 """
 
 from __future__ import annotations
@@ -23,8 +17,6 @@ WORD_PATTERN = r"[\p{L}\p{N}_]+(?:'[\p{L}\p{N}_]+)?"
 
 NGRAM_MODES = ("shifted", "complete")
 
-COUNT_TYPE = "array<struct<term:string,cnt:int>>"
-
 
 def words(text: Column) -> Column:
     """Lower-cased word tokens of ``text`` in text order; NULL text has none."""
@@ -59,45 +51,6 @@ def ngram_terms(w: str, ngram_mode: str = "shifted") -> Column:
     return shifted_terms(w) if ngram_mode == "shifted" else complete_terms(w)
 
 
-def run_starts(s: str) -> Column:
-    """1-based positions in sorted term column ``s`` where a new term begins."""
-    n = F.size(s)
-    return F.filter(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: (i == 1) | (F.element_at(s, i) != F.element_at(s, i - 1)),
-    )
-
-
-def sorted_runs(s: str, starts: str) -> Column:
-    """Distinct terms with counts from sorted column ``s`` and its run starts.
-
-    A run's count is the distance to the next run start. Returns
-    ``array<struct<term, cnt>>``.
-    """
-    n = F.size(s)
-    runs = F.transform(
-        starts,
-        lambda st, k: F.struct(
-            F.element_at(s, st).alias("term"),
-            (F.coalesce(F.get(starts, k + 1), n + 1) - st).alias("cnt"),
-        ),
-    )
-    return F.when(n > 0, runs).otherwise(F.array().cast(COUNT_TYPE))
-
-
 def with_terms(df: DataFrame, text: str = "text", ngram_mode: str = "shifted") -> DataFrame:
     """Adds ``words`` and ``terms`` (duplicates kept, in order)."""
     return df.withColumn("words", words(F.col(text))).withColumn("terms", ngram_terms("words", ngram_mode))
-
-
-def with_term_counts(df: DataFrame, text: str = "text", ngram_mode: str = "shifted") -> DataFrame:
-    """Adds ``n_terms`` and ``term_counts`` (distinct terms with counts).
-
-    O(n log n) per document, map-side. Helper columns are dropped.
-    """
-    staged = with_terms(df, text, ngram_mode)
-    staged = staged.withColumn("_sorted", F.sort_array("terms")).withColumn("_starts", run_starts("_sorted"))
-    staged = staged.withColumn("n_terms", F.size("terms")).withColumn(
-        "term_counts", sorted_runs("_sorted", "_starts")
-    )
-    return staged.drop("words", "terms", "_sorted", "_starts")

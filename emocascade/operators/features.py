@@ -2,15 +2,18 @@
 
 Plan shape, chosen for corpora far larger than memory:
 
-* words, terms and per-document term counts are map-side array expressions,
-  so term frequencies need no shuffle at all;
-* document frequency explodes each document's *distinct* terms and counts
-  them with a partially aggregated ``groupBy(term)``, so a term present in
-  every document (the empty term, "the") costs one row per map task, not
-  one row per document, in the shuffle;
+* documents are hash-partitioned by their key once, as raw text (the
+  cheapest form to move); tokenising, n-grams and per-document term counts
+  then run in the same tasks, and every later aggregate keyed by the
+  document reuses that partitioning instead of shuffling again;
+* document frequency explodes each document's *distinct* terms
+  (``array_distinct``) and counts them with a partially aggregated
+  ``groupBy(term)``, so a term present in every document (the empty term,
+  "the") costs one row per map task in the shuffle, not one per document;
 * the IDF table is vocabulary-sized and is never collected or broadcast by
   hint; joins against it are left to the planner and AQE, which broadcast
-  only when the measured size is small and split skewed partitions.
+  only when the measured size is below the threshold and split skewed
+  partitions otherwise.
 """
 
 from __future__ import annotations
@@ -20,10 +23,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emocascade.functions.text import with_term_counts, with_terms
+from emocascade.functions.text import with_terms
 from emocascade.operators.ordered import dense_index
 
 
+def by_document(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` hash-partitioned by ``key`` so per-document work needs no more shuffles."""
+    return docs.repartition(key)
+
+
 def tokenized(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """``(key, words)``: lower-cased word tokens of every document, in order."""
     return with_terms(docs.select(key, "text")).select(key, "words")
@@ -36,9 +44,17 @@ def term_lists(docs: DataFrame, key: str = "doc_id", ngram_mode: str = "shifted"
     )
 
 
-def _counted(docs: DataFrame, key: str, ngram_mode: str) -> DataFrame:
-    counted = with_term_counts(docs.select(key, "text"), ngram_mode=ngram_mode)
-    return counted.select(key, F.col("term_counts").alias("_tc"), "n_terms")
+def term_counts(docs: DataFrame, key: str = "doc_id", ngram_mode: str = "shifted") -> DataFrame:
+    """``(key, n_terms, term, cnt)`` per document and distinct term.
+
+    The aggregate is keyed by the document first, so on input already
+    partitioned by ``key`` (see :func:`by_document`) it runs without an
+    exchange; otherwise it shuffles partially aggregated counts.
+    """
+    exploded = term_lists(docs, key, ngram_mode).select(
+        key, "n_terms", F.explode("terms").alias("term")
+    )
+    return exploded.groupBy(key, "n_terms", "term").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def term_frequency(docs: DataFrame, key: str = "doc_id", ngram_mode: str = "shifted") -> DataFrame:
@@ -48,30 +64,25 @@ def term_frequency(docs: DataFrame, key: str = "doc_id", ngram_mode: str = "shif
     included), so ``tf`` sums to 1 per document. Documents without terms give
     no rows.
     """
-    return (
-        _counted(docs, key, ngram_mode)
-        .select(key, "n_terms", F.explode("_tc").alias("_c"))
-        .select(
-            key,
-            F.col("_c.term").alias("term"),
-            F.col("_c.cnt").cast("long").alias("cnt"),
-            F.col("n_terms").cast("int").alias("n_terms"),
-            (F.col("_c.cnt") / F.col("n_terms")).alias("tf"),
-        )
+    return term_counts(docs, key, ngram_mode).select(
+        key,
+        "term",
+        "cnt",
+        F.col("n_terms").cast("int").alias("n_terms"),
+        (F.col("cnt") / F.col("n_terms")).alias("tf"),
     )
 
 
-def document_frequency(docs: DataFrame, ngram_mode: str = "shifted") -> DataFrame:
+def document_frequency(docs: DataFrame, ngram_mode: str = "shifted", key: str = "doc_id") -> DataFrame:
     """``(term, df)``: number of documents whose term list contains the term."""
-    distinct_terms = _counted(docs, "doc_id", ngram_mode).select(
-        F.explode(F.transform("_tc", lambda c: c["term"])).alias("term")
-    )
+    distinct_terms = term_lists(docs, key, ngram_mode).select(F.explode(F.array_distinct("terms")).alias("term"))
     return distinct_terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
 
-def idf_column(df: Column, n_docs: int) -> Column:
+def idf_column(df: Column, n_docs: Column | int) -> Column:
     """``ln(N / (1 + df))``; zero or negative for very common terms, kept as is."""
-    return F.log(F.lit(float(n_docs)) / (F.lit(1.0) + df))
+    n = n_docs if isinstance(n_docs, Column) else F.lit(n_docs)
+    return F.log(n.cast("double") / (F.lit(1.0) + df))
 
 
 @dataclass(frozen=True)
@@ -101,30 +112,32 @@ class Vectorizer:
         )
 
 
-def fit_vectorizer(docs: DataFrame, ngram_mode: str = "shifted") -> Vectorizer:
+def fit_vectorizer(docs: DataFrame, ngram_mode: str = "shifted", key: str = "doc_id") -> Vectorizer:
     """Fits document frequencies and IDF over every document of ``docs``.
 
-    N counts all documents, empty ones included.
+    N counts all documents, empty ones included. It is one number, read with
+    a count before the IDF plan is built.
     """
     n_docs = docs.count()
-    df = document_frequency(docs, ngram_mode)
+    df = document_frequency(docs, ngram_mode, key)
     idf = df.select("term", "df", idf_column(F.col("df"), n_docs).alias("idf"))
     return Vectorizer(idf=idf, n_docs=n_docs, ngram_mode=ngram_mode)
 
 
+CELL_TYPE = "array<struct<term_id:bigint,x:double>>"
+
+
 def sparse_rows(triples: DataFrame, docs: DataFrame, size: int, key: str = "doc_id") -> DataFrame:
     """One sparse row per document from ``(key, term_id, x)`` triples.
 
     Cells repeating a ``(key, term_id)`` add up; indices ascend and values
-    follow them. Documents without triples get empty arrays. The per-document
-    assembly is one shuffle on ``key``.
+    follow them. Documents without triples get empty arrays. Both aggregates
+    are keyed by the document, so the assembly costs one shuffle on ``key``.
     """
-    cells = triples.groupBy(key, "term_id").agg(F.sum("x").alias("x"))
-    packed = cells.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("term_id", "x"))).alias("_cells")
-    )
+    cells = triples.repartition(key).groupBy(key, "term_id").agg(F.sum("x").alias("x"))
+    packed = cells.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("term_id", "x"))).alias("_cells"))
     rows = docs.select(key).join(packed, key, "left")
-    cells_col = F.coalesce(F.col("_cells"), F.array().cast("array<struct<term_id:bigint,x:double>>"))
+    cells_col = F.coalesce(F.col("_cells"), F.array().cast(CELL_TYPE))
     return rows.select(
         key,
         F.lit(size).cast("long").alias("size"),

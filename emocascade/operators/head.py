@@ -133,3 +133,92 @@ def best_output(values: Column, names: Sequence[str]) -> Column:
     )
     m = F.array_max(cands)
     return F.struct(m["name"].alias("best"), m["v"].alias("value"))
+
+
+def _pick(values: Sequence[Sequence[float]] | Sequence[float], idx: Column) -> Column:
+    """Element ``idx`` (0-based) of a small literal array (or array of arrays)."""
+    def lit_of(v):
+        if isinstance(v, (list, tuple)):
+            return F.array(*[F.lit(float(u)) for u in v])
+        return F.lit(float(v))
+    return F.element_at(F.array(*[lit_of(v) for v in values]), idx + 1)
+
+
+def head_rows_logit(x: Column, w: Column, b: Column) -> Column:
+    """``x . w + b`` for two equally long ``array<double>`` columns."""
+    return F.aggregate(F.zip_with(x, w, lambda a, c: a * c), F.lit(0.0), lambda acc, v: acc + v) + b
+
+
+@dataclass
+class HeadRun:
+    """Result of :func:`train_head`: the head and its periodic loss log."""
+
+    head: DenseHead
+    history: list[tuple[str, int, float | None, float | None]]
+
+
+def train_head(
+    rows: DataFrame,
+    splits: DataFrame,
+    inputs: Sequence[str] = SCORED_EMOTIONS,
+    outputs: Sequence[str] = EMOJI,
+    epochs: int = 3,
+    lr_weights: float = 1e-5,
+    lr_bias: float = 1e-6,
+    log_every: int | None = None,
+    key: str = "doc_id",
+) -> HeadRun:
+    """Full-batch training of one logistic output per emoji, from zero.
+
+    ``rows`` is ``(key, x array<double>)`` with inputs in ``inputs`` order;
+    ``splits`` is ``(emoji, key, y, split)``. Per epoch and emoji on its
+    training rows: ``p = sigmoid(x . w + b)`` (unclipped),
+    ``e = (p - y) / (p (1 - p))``, ``w -= lr_weights * sum(x e) / n_train``,
+    ``b -= lr_bias * mean(e)``.
+
+    The parameters are 290 numbers, fixed by the label sets: they travel to
+    the tasks as literals, and each epoch is one distributed aggregate whose
+    result is one row of sums per emoji. With ``log_every``, the mean
+    unclipped loss of both splits is logged after the update at epochs 0,
+    ``log_every``, ...; a saturated probability fails the job.
+    """
+    from emocascade.functions.math import exact_bce
+    from emocascade.sources.storage import cut_lineage
+
+    n_in, n_out = len(inputs), len(outputs)
+    names = F.array(*[F.lit(o) for o in outputs])
+    data = splits.join(rows.select(key, "x"), key).select(
+        (F.array_position(names, F.col("emoji")) - 1).cast("int").alias("j"), key, "x", "y", "split"
+    )
+    data = cut_lineage(data.where(F.col("j") >= 0))
+    train = data.where(F.col("split") == "train")
+    w = [[0.0] * n_in for _ in range(n_out)]
+    b = [0.0] * n_out
+    history: list[tuple[str, int, float | None, float | None]] = []
+
+    def probability(frame: DataFrame) -> Column:
+        z = head_rows_logit(F.col("x"), _pick(w, F.col("j")), _pick(b, F.col("j")))
+        return sigmoid(z, clip=None)
+
+    for epoch in range(epochs):
+        with_p = train.withColumn("p", probability(train))
+        with_e = with_p.withColumn("e", (F.col("p") - F.col("y")) / (F.col("p") * (F.lit(1.0) - F.col("p"))))
+        sums = with_e.groupBy("j").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("e").alias("se"),
+            *[F.sum(F.element_at("x", i + 1) * F.col("e")).alias(f"sx{i}") for i in range(n_in)],
+        ).collect()
+        for r in sums:
+            j, n = r["j"], r["n"]
+            w[j] = [w[j][i] - lr_weights * r[f"sx{i}"] / n for i in range(n_in)]
+            b[j] = b[j] - lr_bias * r["se"] / n
+        if log_every and epoch % log_every == 0:
+            scored = data.withColumn("p", probability(data))
+            losses = scored.groupBy("j", "split").agg(
+                F.avg(exact_bce(F.col("p"), F.col("y").cast("double"), "stage-2 loss")).alias("bce")
+            ).collect()
+            got = {(r["j"], r["split"]): r["bce"] for r in losses}
+            for j, o in enumerate(outputs):
+                history.append((o, epoch, got.get((j, "train")), got.get((j, "validation"))))
+    weights = tuple(tuple(w[j][i] for j in range(n_out)) for i in range(n_in))
+    return HeadRun(DenseHead(tuple(inputs), tuple(outputs), weights, tuple(b)), history)

@@ -7,9 +7,10 @@ with the IDF, so every document term is joined exactly once, whatever the
 number of labels. The model-term table is model-sized; AQE broadcasts it
 when its measured size is small, and otherwise the join stays sort-merge.
 
-Per-document sums are a partially aggregated ``groupBy(key)`` with one
-``sum`` per label; documents without known terms enter through a zero row
-each, so every document is scored (``p`` of its bias alone) without a join.
+Per-document sums are a ``groupBy(key)`` with one ``sum`` per label; on
+documents hash-partitioned by key it needs no further exchange when the
+model-term join is broadcast. Documents without known terms enter through
+a zero row each, so every document is scored (``p`` of its bias alone).
 """
 
 from __future__ import annotations
@@ -21,8 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emocascade.functions.math import rescale, sigmoid
-from emocascade.functions.text import with_term_counts
-from emocascade.operators.features import Vectorizer
+from emocascade.operators.features import Vectorizer, term_counts
 
 
 @dataclass(frozen=True)
@@ -117,9 +117,8 @@ def logits(
     ``terms_table`` may pass a precomputed :func:`model_terms` table.
     """
     mt = terms_table if terms_table is not None else model_terms(vectorizer, specs)
-    counted = with_term_counts(docs.select(key, "text"), ngram_mode=vectorizer.ngram_mode)
-    counts = counted.select(key, F.explode("term_counts").alias("_c"), "n_terms").select(
-        key, F.col("_c.term").alias("term"), (F.col("_c.cnt") / F.col("n_terms")).alias("_tf")
+    counts = term_counts(docs, key, vectorizer.ngram_mode).select(
+        key, "term", (F.col("cnt") / F.col("n_terms")).alias("_tf")
     )
     zcols = [f"{s.name}_{i}" for s in specs for i in range(len(s.labels))]
     x = F.col("_tf") * F.col("idf")

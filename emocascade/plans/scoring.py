@@ -45,6 +45,18 @@ def corpus_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return z.select("doc_id", probabilities(F.col("z")).alias("p"))
 
 
+def score_documents(spark: SparkSession, tables_dir: str, docs: DataFrame) -> DataFrame:
+    """``(doc_id, scores array<double>)`` for the given documents.
+
+    The vectorizer is fitted on the whole corpus and the saved new model is
+    used; only ``docs`` are scored.
+    """
+    vec = corpus_vectorizer(spark, tables_dir)
+    spec = scored(saved_model(spark, tables_dir, NEW_VERSION))
+    z = logits(vec, docs, [spec])
+    return z.select("doc_id", scores(probabilities(F.col("z"))).alias("scores"))
+
+
 def label_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of each scored emotion for every corpus document."""
     p = corpus_probabilities(spark, tables_dir)
@@ -63,11 +75,11 @@ def rounded_scores(spark: SparkSession, tables_dir: str, decimals=(0, 3)) -> Dat
     At 0 decimals a score is binary: 1 only when p > 0.625.
     """
     p = corpus_probabilities(spark, tables_dir)
+    def rounded(d: int):
+        return lambda v: rounded_rescale(v, d)
+
     per_dec = F.array(
-        *[
-            F.struct(F.lit(d).alias("decimals"), F.transform("p", lambda v, d=d: rounded_rescale(v, d)).alias("s"))
-            for d in decimals
-        ]
+        *[F.struct(F.lit(d).alias("decimals"), F.transform("p", rounded(d)).alias("s")) for d in decimals]
     )
     by_dec = p.select("doc_id", F.explode(per_dec).alias("_d")).select(
         "doc_id", F.col("_d.decimals").alias("decimals"), F.col("_d.s").alias("s")
@@ -162,3 +174,20 @@ def score_corpus_emotions(spark: SparkSession, tables_dir: str, out_dir: str | N
     v = score_vectors(spark, tables_dir).select("doc_id", F.col("scores").alias("x"))
     v.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+def cascade_accuracy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grades the whole cascade against the hand-picked answers, per emoji.
+
+    Only answered documents are scored (the vectorizer is still fitted on
+    the whole corpus); binary head outputs are compared with the answers.
+    """
+    from emocascade.plans.evaluation import accuracy_report, binary, graded
+    from emocascade.plans.labels import answers
+
+    sheet = answers(spark, tables_dir)
+    docs = corpus(spark, tables_dir).join(sheet.select("doc_id"), "doc_id", "left_semi")
+    head = hand_written_head(spark, tables_dir)
+    v = score_documents(spark, tables_dir, docs)
+    preds = v.select("doc_id", binary(head.probabilities(F.col("scores"))).alias("pred"))
+    return accuracy_report(graded(preds, sheet))

@@ -17,30 +17,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robins ``df`` when its scan has fewer splits than the cluster has cores.
-
-    A table stored as one unsplittable file would otherwise tokenise in a
-    single task. Large inputs arrive in many splits and pass through
-    unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def corpus_documents(annotations: DataFrame) -> DataFrame:
     """One document per annotations row: ``(doc_id, text)``, NULL text as empty.
 
-    Repeated ratings of one comment stay separate documents.
+    Repeated ratings of one comment stay separate documents. The rows are
+    hash-partitioned by ``doc_id`` as raw text, so every per-document step
+    after tokenising (term counts, score sums) reuses this one shuffle.
     """
-    return spread(
-        annotations.select(
-            F.col("row_id").alias("doc_id"),
-            F.coalesce(F.col("text"), F.lit("")).alias("text"),
-        )
-    )
+    return annotations.select(
+        F.col("row_id").alias("doc_id"),
+        F.coalesce(F.col("text"), F.lit("")).alias("text"),
+    ).repartition("doc_id")
 
 
 def latest_answers(emoji_answers: DataFrame) -> DataFrame:
@@ -79,7 +66,7 @@ def all_labels_present(columns=CORPUS_LABEL_COLUMNS):
 
 def distinct_prompts(prompts: DataFrame) -> DataFrame:
     """Prompts as documents: one row per ``prompt_id`` (copies are identical)."""
-    return spread(prompts).dropDuplicates(["prompt_id"]).select(
+    return prompts.dropDuplicates(["prompt_id"]).select(
         "prompt_id", F.coalesce(F.col("text"), F.lit("")).alias("text")
     )
 
