@@ -59,14 +59,16 @@ def weight_sheet_parameters(
     inputs: Sequence[str] = SCORED_EMOTIONS,
     outputs: Sequence[str] = EMOJI,
     name_col: str = "emotion",
+    null_as_zero: bool = False,
 ) -> DataFrame:
     """Validates a hand-written weight sheet and returns it long.
 
     The sheet has one row per input name and exactly one other row (the
     bias), and one column per output. Row order does not matter. The check is
     a single aggregate; the job fails on a missing, repeated or unknown row,
-    or on a NULL cell. Output: ``(emoji, parameter, value)`` with parameter
-    the input name or ``'bias'``.
+    and on a NULL cell unless ``null_as_zero`` reads such a cell as weight 0.
+    Output: ``(emoji, parameter, value)`` with parameter the input name or
+    ``'bias'``.
     """
     name = F.col(name_col)
     is_input = name.isin(list(inputs))
@@ -81,12 +83,13 @@ def weight_sheet_parameters(
     if stats["others"] != 1:
         problems.append(f"expected exactly one bias row, found {stats['others']}")
     nulls = [c for k, c in enumerate(outputs) if stats[f"null_{k}"]]
-    if nulls:
+    if nulls and not null_as_zero:
         problems.append(f"NULL cells in columns {nulls}")
     if problems:
         raise ValueError("invalid weight sheet: " + "; ".join(problems))
     parameter = F.when(is_input, name).otherwise(F.lit(BIAS_ROW))
-    return sheet.select(parameter.alias("parameter"), *[F.col(c).cast("double") for c in outputs]).unpivot(
+    cells = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) if null_as_zero else F.col(c).cast("double") for c in outputs]
+    return sheet.select(parameter.alias("parameter"), *cells).unpivot(
         "parameter", list(outputs), "emoji", "value"
     ).select("emoji", "parameter", "value")
 
@@ -120,7 +123,8 @@ def head_from_parameters(
 
 
 def head_from_sheet(sheet: DataFrame) -> DenseHead:
-    return head_from_parameters(weight_sheet_parameters(sheet))
+    """The head a weight sheet describes; a NULL cell weighs 0 when scoring."""
+    return head_from_parameters(weight_sheet_parameters(sheet, null_as_zero=True))
 
 
 def best_output(values: Column, names: Sequence[str]) -> Column:
