@@ -25,6 +25,12 @@ from pyspark.sql import functions as F
 
 from emocascade.functions.text import with_terms
 from emocascade.operators.ordered import dense_index
+from emocascade.sources.storage import cut_lineage
+
+# The IDF table is broadcast to a join only below this size; a row is a term
+# (taken as 40 bytes on average) and a double.
+BROADCAST_IDF_BYTES = 64 * 1024 * 1024
+IDF_ROW_BYTES = 48
 
 
 def by_document(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -44,16 +50,19 @@ def term_lists(docs: DataFrame, key: str = "doc_id", ngram_mode: str = "shifted"
     )
 
 
-def term_counts(docs: DataFrame, key: str = "doc_id", ngram_mode: str = "shifted") -> DataFrame:
+def term_counts(
+    docs: DataFrame, key: str = "doc_id", ngram_mode: str = "shifted", keep_empty: bool = False
+) -> DataFrame:
     """``(key, n_terms, term, cnt)`` per document and distinct term.
 
     The aggregate is keyed by the document first, so on input already
     partitioned by ``key`` (see :func:`by_document`) it runs without an
-    exchange; otherwise it shuffles partially aggregated counts.
+    exchange; otherwise it shuffles partially aggregated counts. With
+    ``keep_empty`` a document without terms keeps one row with a NULL term
+    (``n_terms = 0``), so later per-document sums still see it.
     """
-    exploded = term_lists(docs, key, ngram_mode).select(
-        key, "n_terms", F.explode("terms").alias("term")
-    )
+    explode = F.explode_outer if keep_empty else F.explode
+    exploded = term_lists(docs, key, ngram_mode).select(key, "n_terms", explode("terms").alias("term"))
     return exploded.groupBy(key, "n_terms", "term").agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -96,6 +105,19 @@ class Vectorizer:
     n_docs: int
     ngram_mode: str = "shifted"
 
+    def idf_side(self) -> DataFrame:
+        """The IDF table for a join, broadcast only when measured to be small.
+
+        The vocabulary grows with the corpus, so its row count is checked
+        (cheap on a materialised table); beyond the bound both sides are
+        shuffled on ``term`` and AQE splits partitions skewed by very common
+        terms.
+        """
+        idf = self.idf.select("term", "idf")
+        if idf.count() * IDF_ROW_BYTES <= BROADCAST_IDF_BYTES:
+            return F.broadcast(idf)
+        return idf.hint("shuffle_merge")
+
     def vocabulary(self) -> DataFrame:
         """``(term, term_id)``: dense ids in ascending code point order of term."""
         return dense_index(self.idf, "term", "term_id")
@@ -107,7 +129,7 @@ class Vectorizer:
         then drop out, so a document may have no rows.
         """
         tf = term_frequency(docs, key, self.ngram_mode)
-        return tf.join(self.idf.select("term", "idf"), "term").select(
+        return tf.join(self.idf_side(), "term").select(
             key, "term", (F.col("tf") * F.col("idf")).alias("x")
         )
 
@@ -116,11 +138,13 @@ def fit_vectorizer(docs: DataFrame, ngram_mode: str = "shifted", key: str = "doc
     """Fits document frequencies and IDF over every document of ``docs``.
 
     N counts all documents, empty ones included. It is one number, read with
-    a count before the IDF plan is built.
+    a count before the IDF plan is built. The IDF table is checkpointed to
+    the shared folder: every later join reads it instead of re-running the
+    corpus pass, and a lost executor does not send it back to the corpus.
     """
     n_docs = docs.count()
     df = document_frequency(docs, ngram_mode, key)
-    idf = df.select("term", "df", idf_column(F.col("df"), n_docs).alias("idf"))
+    idf = cut_lineage(df.select("term", "df", idf_column(F.col("df"), n_docs).alias("idf")))
     return Vectorizer(idf=idf, n_docs=n_docs, ngram_mode=ngram_mode)
 
 

@@ -9,8 +9,9 @@ when its measured size is small, and otherwise the join stays sort-merge.
 
 Per-document sums are a ``groupBy(key)`` with one ``sum`` per label; on
 documents hash-partitioned by key it needs no further exchange when the
-model-term join is broadcast. Documents without known terms enter through
-a zero row each, so every document is scored (``p`` of its bias alone).
+model-term join is broadcast. The join is a left join from the document
+terms, and a document without terms keeps one empty row, so every document
+is scored (``p`` of its bias alone) without a second pass over the input.
 """
 
 from __future__ import annotations
@@ -100,7 +101,27 @@ def model_terms(vectorizer: Vectorizer, specs: Sequence[ScoringSpec]) -> DataFra
         table = wide if table is None else table.join(wide, "term", "full")
     cols = [c for c in table.columns if c != "term"]
     table = table.select("term", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in cols])
-    return vectorizer.idf.select("term", "idf").join(table, "term")
+    return vectorizer.idf_side().join(table, "term")
+
+
+# The model-term table is broadcast only when the model bounds it below this
+# many bytes: one row per weighted term, a double per label plus the term.
+BROADCAST_MODEL_BYTES = 64 * 1024 * 1024
+
+
+def model_side(mt: DataFrame, specs: Sequence[ScoringSpec]) -> DataFrame:
+    """The model-term table, marked for broadcast only behind a size check.
+
+    Its rows are bounded by the distinct terms the models weigh, which a
+    count over the (small) weight tables measures without touching the
+    corpus. Larger models join by shuffling both sides on ``term``, and
+    AQE splits partitions skewed by very common terms.
+    """
+    n_terms = sum(s.model.weights.select("term").distinct().count() for s in specs)
+    width = 8 * (1 + sum(len(s.labels) for s in specs)) + 32
+    if n_terms * width <= BROADCAST_MODEL_BYTES:
+        return F.broadcast(mt)
+    return mt.hint("shuffle_merge")
 
 
 def logits(
@@ -117,14 +138,14 @@ def logits(
     ``terms_table`` may pass a precomputed :func:`model_terms` table.
     """
     mt = terms_table if terms_table is not None else model_terms(vectorizer, specs)
-    counts = term_counts(docs, key, vectorizer.ngram_mode).select(
-        key, "term", (F.col("cnt") / F.col("n_terms")).alias("_tf")
-    )
+    counts = term_counts(docs, key, vectorizer.ngram_mode, keep_empty=True)
+    tf = F.when(F.col("n_terms") > 0, F.col("cnt") / F.col("n_terms")).otherwise(F.lit(0.0))
+    counts = counts.select(key, "term", tf.alias("_tf"))
     zcols = [f"{s.name}_{i}" for s in specs for i in range(len(s.labels))]
     x = F.col("_tf") * F.col("idf")
-    contrib = counts.join(mt, "term").select(key, *[(x * F.col(c)).alias(c) for c in zcols])
-    zero = docs.select(key, *[F.lit(0.0).alias(c) for c in zcols])
-    sums = contrib.unionByName(zero).groupBy(key).agg(*[F.sum(c).alias(c) for c in zcols])
+    weighted = counts.join(model_side(mt, specs), "term", "left")
+    contrib = weighted.select(key, *[F.coalesce(x * F.col(c), F.lit(0.0)).alias(c) for c in zcols])
+    sums = contrib.groupBy(key).agg(*[F.sum(c).alias(c) for c in zcols])
     out = [F.col(key)]
     for s in specs:
         biases = label_biases(s.model, s.labels) if s.use_bias else [0.0] * len(s.labels)
