@@ -134,15 +134,20 @@ class Vectorizer:
         )
 
 
-def fit_vectorizer(docs: DataFrame, ngram_mode: str = "shifted", key: str = "doc_id") -> Vectorizer:
+def fit_vectorizer(
+    docs: DataFrame, ngram_mode: str = "shifted", key: str = "doc_id", n_docs: int | None = None
+) -> Vectorizer:
     """Fits document frequencies and IDF over every document of ``docs``.
 
     N counts all documents, empty ones included. It is one number, read with
     a count before the IDF plan is built. The IDF table is checkpointed to
     the shared folder: every later join reads it instead of re-running the
     corpus pass, and a lost executor does not send it back to the corpus.
+    ``n_docs`` may pass N when the caller can count the source more cheaply
+    (a Parquet row count is read from file footers).
     """
-    n_docs = docs.count()
+    if n_docs is None:
+        n_docs = docs.count()
     df = document_frequency(docs, ngram_mode, key)
     idf = cut_lineage(df.select("term", "df", idf_column(F.col("df"), n_docs).alias("idf")))
     return Vectorizer(idf=idf, n_docs=n_docs, ngram_mode=ngram_mode)

@@ -25,8 +25,12 @@ def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_vectorizer(spark: SparkSession, tables_dir: str, ngram_mode: str = "shifted") -> Vectorizer:
-    """The TF-IDF vectorizer fitted on every annotations row."""
-    return fit_vectorizer(corpus(spark, tables_dir), ngram_mode)
+    """The TF-IDF vectorizer fitted on every annotations row.
+
+    N is the row count of the table itself, read before any shuffle.
+    """
+    n_docs = read_table(spark, tables_dir, "annotations").count()
+    return fit_vectorizer(corpus(spark, tables_dir), ngram_mode, n_docs=n_docs)
 
 
 def saved_model(spark: SparkSession, tables_dir: str, version: str = NEW_VERSION) -> LinearModel:
