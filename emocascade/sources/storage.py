@@ -2,8 +2,9 @@
 
 Jobs never pick a machine-local temporary folder. They read
 ``spark.checkpoint.dir`` (or the folder given to ``setCheckpointDir``) from
-the session, and each run writes under a fresh, uniquely named subfolder
-of it, so reruns and concurrent runs never collide.
+the session, falling back to the session's warehouse directory, and each
+run writes under a fresh, uniquely named subfolder of it, so reruns and
+concurrent runs never collide.
 """
 
 from __future__ import annotations
@@ -14,15 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints; fails if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for checkpoints and written tables.
+
+    ``spark.checkpoint.dir`` (or a folder already given to
+    ``setCheckpointDir``) when the session names one; otherwise a folder
+    under the session's warehouse directory, which a cluster keeps on
+    storage that every executor shares.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs need a shared folder for "
-            "checkpoints and written tables"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/emocascade-checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
