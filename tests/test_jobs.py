@@ -130,3 +130,14 @@ def test_ingest_statuses(spark, odd_dir, work_dir):
     counts = dict(spark.read.parquet(f"{work_dir}/status_counts").collect())
     assert sum(counts.values()) == ann.count()
     assert spark.read.parquet(f"{work_dir}/quarantine").count() == ann.count() - counts.get("ok", 0)
+
+
+def test_training_log_is_the_last_check_of_each_label(spark, small_dir):
+    hist = training.loss_history(spark, small_dir)
+    log = {r["label"]: r for r in training.log_lines(hist).collect()}
+    assert set(log) == set(TRAINED_LABELS)
+    last = {r["label"]: r for r in hist.where("epoch = 2").collect()}
+    for label, line in log.items():
+        assert line["epoch"] == 2
+        if last[label]["val_bce"] is not None:
+            assert line["val_bce"] == round(last[label]["val_bce"], 4)
