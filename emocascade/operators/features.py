@@ -122,6 +122,20 @@ class Vectorizer:
         """``(term, term_id)``: dense ids in ascending code point order of term."""
         return dense_index(self.idf, "term", "term_id")
 
+    def transform_ids(self, docs: DataFrame, vocabulary: DataFrame, key: str = "doc_id") -> DataFrame:
+        """``(key, term_id, x)``: as :meth:`transform`, keyed by vocabulary id.
+
+        IDF and ids are joined first (both vocabulary-sized), so the
+        corpus-sized term table is joined once.
+        """
+        table = self.idf.select("term", "idf").join(vocabulary.select("term", "term_id"), "term")
+        if self.idf.count() * (IDF_ROW_BYTES + 8) <= BROADCAST_IDF_BYTES:
+            table = F.broadcast(table)
+        else:
+            table = table.hint("shuffle_merge")
+        tf = term_frequency(docs, key, self.ngram_mode)
+        return tf.join(table, "term").select(key, "term_id", (F.col("tf") * F.col("idf")).alias("x"))
+
     def transform(self, docs: DataFrame, key: str = "doc_id") -> DataFrame:
         """``(key, term, x)`` for the terms of ``docs`` that are in the vocabulary.
 

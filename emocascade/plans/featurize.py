@@ -74,24 +74,24 @@ def tfidf_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vec.transform(prompts, key="prompt_id")
 
 
-def feature_triples(vec: fe.Vectorizer, features: DataFrame) -> DataFrame:
-    """``(doc_id, term_id, x)``: the TF-IDF table keyed by vocabulary id."""
-    return features.join(vec.vocabulary(), "term").select("doc_id", "term_id", "x")
+def written_triples(spark: SparkSession, tables_dir: str, vec: fe.Vectorizer, out_dir: str) -> DataFrame:
+    """Writes ``(doc_id, term_id, x)`` for the corpus under ``vec`` and reads it back."""
+    triples = vec.transform_ids(corpus(spark, tables_dir), vec.vocabulary())
+    return artifacts.save_table(triples, out_dir)
 
 
 def write_feature_triples(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the corpus TF-IDF triples to a folder (overwriting) and reads them back."""
     out_dir = out_dir or new_work_dir(spark, "feature-triples")
-    vec, features = corpus_features(spark, tables_dir)
-    return artifacts.save_table(feature_triples(vec, features), out_dir)
+    return written_triples(spark, tables_dir, corpus_vectorizer(spark, tables_dir), out_dir)
 
 
 def assemble_feature_matrix(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One sparse row per document from the written triples, saved and reloaded."""
     out_dir = out_dir or new_work_dir(spark, "feature-matrix")
-    triples = write_feature_triples(spark, tables_dir, f"{out_dir}/triples")
-    vocab_size = corpus_vectorizer(spark, tables_dir).idf.count()
-    rows = fe.sparse_rows(triples, corpus(spark, tables_dir), vocab_size)
+    vec = corpus_vectorizer(spark, tables_dir)
+    triples = written_triples(spark, tables_dir, vec, f"{out_dir}/triples")
+    rows = fe.sparse_rows(triples, corpus(spark, tables_dir), vec.idf.count())
     return artifacts.save_table(rows, f"{out_dir}/matrix")
 
 
@@ -107,9 +107,7 @@ def featurize_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None =
     artifacts.save_vectorizer(vec, out_dir)
     saved = artifacts.load_vectorizer_table(spark, out_dir)
     frozen = fe.Vectorizer(saved.select("term", "df", "idf"), vec.n_docs, vec.ngram_mode)
-    features = frozen.transform(docs)
-    triples = features.join(saved.select("term", "term_id"), "term").select("doc_id", "term_id", "x")
-    triples = artifacts.save_table(triples, f"{out_dir}/triples")
+    triples = artifacts.save_table(frozen.transform_ids(docs, saved), f"{out_dir}/triples")
     rows = fe.sparse_rows(triples, docs, saved.count())
     matrix = artifacts.save_table(rows, f"{out_dir}/matrix")
     return matrix.select("doc_id", "indices", "values")
