@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,8 +69,8 @@ def run_stream(
     def earlier_ids(batch_id: int) -> DataFrame | None:
         try:
             done = spark.read.option("basePath", results).parquet(results)
-        except Exception as err:  # nothing written yet
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err) or "does not exist" in str(err):
+        except AnalysisException as err:
+            if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return None
             raise
         return done.where(F.col("batch") < batch_id).select("prompt_id")
