@@ -191,3 +191,26 @@ def cascade_accuracy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     v = score_documents(spark, tables_dir, docs)
     preds = v.select("doc_id", binary(head.probabilities(F.col("scores"))).alias("pred"))
     return accuracy_report(graded(preds, sheet))
+
+
+def emotion_label_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grades stage 1 against the rater targets: confusion counts per emotion.
+
+    Predictions are the binary scores (``4p - 2`` rounded to 0 decimals, so
+    1 only when p > 0.625) of every corpus document under the new model;
+    targets are the non-NULL label cells of the same annotations row. The
+    join is per document on the wide label row, and the counts are one
+    partially aggregated ``groupBy(label)``.
+    """
+    from emocascade.plans.evaluation import confusion
+    from emocascade.sources.tables import read_table
+
+    p = corpus_probabilities(spark, tables_dir)
+    pred = p.select("doc_id", F.transform("p", lambda v: rounded_rescale(v, 0).cast("int")).alias("pred"))
+    cells = read_table(spark, tables_dir, "annotations").select(
+        F.col("row_id").alias("doc_id"), F.array(*[F.col(e).cast("int") for e in SCORED_EMOTIONS]).alias("y")
+    )
+    both = pred.join(cells, "doc_id")
+    long = explode_labels(both, "doc_id", {"pred": F.col("pred"), "y": F.col("y")}, SCORED_EMOTIONS)
+    counts = confusion(long.where(F.col("y").isNotNull()).withColumnRenamed("label", "emoji"))
+    return counts.withColumnRenamed("emoji", "label")
