@@ -44,7 +44,6 @@ PHRASES = (
 TEMPLATES = (
     *PHRASES,
     Template("gpl", "licensed under the gnu general public license version"),
-    Template("lgpl", "licensed under the gnu lesser general public license version"),
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "

@@ -7,7 +7,7 @@ others by their bytes), so a language has at most ``SYMBOLS ** 3`` n-grams and t
 broadcast model stays small however long the corpus is; models of words would grow
 with it. N-grams are stored as sorted arrays of hashes with their probabilities.
 A document fails if its perplexity lies outside its language's band, which is taken
-from the quartiles over all documents.
+from how perplexity is spread over all documents.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from emocascade.sources.tables import read_table
 SYMBOLS = 32
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: How many interquartile ranges beyond the quartiles a perplexity may lie.
+#: How far the band reaches beyond the median: so many times as far as the middle 90 percent do.
 BAND = 4.0
 
 _SYMBOL = np.full(256, 28, np.uint16)
@@ -181,16 +181,19 @@ def apply_rules(docs: DataFrame) -> DataFrame:
     language = language_number(F.col("lang"))
     measured = stored(docs.select("doc_id", language.alias("language"), measure("text", language).alias("m")).select("doc_id", "language", "m.*"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    quartiles = (
+    spread = (
         measured.where(~base_failed)
         .groupBy("language")
-        .agg(F.percentile_approx("log_perplexity", [0.25, 0.75], 1000).alias("q"))
-        .select("language", F.col("q")[0].alias("low"), F.col("q")[1].alias("high"))
+        .agg(F.percentile_approx("log_perplexity", [0.05, 0.5, 0.95], 1000).alias("q"))
+        .select(
+            "language",
+            (F.col("q")[1] - BAND * (F.col("q")[1] - F.col("q")[0]) - 0.01).alias("low"),
+            (F.col("q")[1] + BAND * (F.col("q")[2] - F.col("q")[1]) + 0.01).alias("high"),
+        )
     )
-    room = BAND * (F.col("high") - F.col("low")) + 0.01
-    inside = F.col("log_perplexity").between(F.col("low") - room, F.col("high") + room)
+    inside = F.col("log_perplexity").between(F.col("low"), F.col("high"))
     return (
-        measured.join(F.broadcast(quartiles), "language", "left")
+        measured.join(F.broadcast(spread), "language", "left")
         .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
         .drop("language", "low", "high")
