@@ -13,24 +13,29 @@ from emocascade.functions.labels import SCORED_EMOTIONS
 from emocascade.operators.features import Vectorizer, fit_vectorizer
 from emocascade.operators.head import DenseHead, head_from_sheet
 from emocascade.operators.scoring import LinearModel, ScoringSpec, model_version
-from emocascade.sources.tables import corpus_documents, read_table
+from emocascade.sources.tables import corpus_documents, corpus_texts, read_table
 
 NEW_VERSION = "v2"
 OLD_VERSION = "v1"
 
 
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(doc_id, text)``: every annotations row is one document."""
+    """``(doc_id, text)``: every annotations row is one document; partitioned by ``doc_id``."""
     return corpus_documents(read_table(spark, tables_dir, "annotations"))
 
 
+def unsorted_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same documents as they are stored, for jobs that aggregate nothing per document."""
+    return corpus_texts(read_table(spark, tables_dir, "annotations"))
+
+
 def corpus_vectorizer(spark: SparkSession, tables_dir: str, ngram_mode: str = "shifted") -> Vectorizer:
     """The TF-IDF vectorizer fitted on every annotations row.
 
     N is the row count of the table itself, read before any shuffle.
     """
     n_docs = read_table(spark, tables_dir, "annotations").count()
-    return fit_vectorizer(corpus(spark, tables_dir), ngram_mode, n_docs=n_docs)
+    return fit_vectorizer(unsorted_corpus(spark, tables_dir), ngram_mode, n_docs=n_docs)
 
 
 def saved_model(spark: SparkSession, tables_dir: str, version: str = NEW_VERSION) -> LinearModel:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emocascade.operators import features as fe
-from emocascade.plans.corpus import corpus, corpus_vectorizer
+from emocascade.plans.corpus import corpus, corpus_vectorizer, unsorted_corpus
 from emocascade.sources import artifacts
 from emocascade.sources.storage import new_work_dir
 from emocascade.sources.tables import distinct_prompts, read_table
@@ -19,19 +19,19 @@ from emocascade.sources.tables import distinct_prompts, read_table
 
 def tokenize_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-cased word tokens of every document, in text order."""
-    return fe.tokenized(corpus(spark, tables_dir))
+    return fe.tokenized(unsorted_corpus(spark, tables_dir))
 
 
 def corpus_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's terms: its words, then the shifted bigrams."""
-    return fe.term_lists(corpus(spark, tables_dir), ngram_mode="shifted").select(
+    return fe.term_lists(unsorted_corpus(spark, tables_dir), ngram_mode="shifted").select(
         "doc_id", "terms", F.col("n_terms").cast("int").alias("n_terms")
     )
 
 
 def complete_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's terms with true bigrams: the words, then every word pair."""
-    return fe.term_lists(corpus(spark, tables_dir), ngram_mode="complete").select(
+    return fe.term_lists(unsorted_corpus(spark, tables_dir), ngram_mode="complete").select(
         "doc_id", "terms", F.col("n_terms").cast("int").alias("n_terms")
     )
 
@@ -48,7 +48,7 @@ def term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of documents containing each term."""
-    return fe.document_frequency(corpus(spark, tables_dir))
+    return fe.document_frequency(unsorted_corpus(spark, tables_dir))
 
 
 def inverse_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,17 +17,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def corpus_documents(annotations: DataFrame) -> DataFrame:
+def corpus_texts(annotations: DataFrame) -> DataFrame:
     """One document per annotations row: ``(doc_id, text)``, NULL text as empty.
 
-    Repeated ratings of one comment stay separate documents. The rows are
-    hash-partitioned by ``doc_id`` as raw text, so every per-document step
-    after tokenising (term counts, score sums) reuses this one shuffle.
+    Repeated ratings of one comment stay separate documents.
     """
-    return annotations.select(
-        F.col("row_id").alias("doc_id"),
-        F.coalesce(F.col("text"), F.lit("")).alias("text"),
-    ).repartition("doc_id")
+    return annotations.select(F.col("row_id").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
+
+
+def corpus_documents(annotations: DataFrame) -> DataFrame:
+    """:func:`corpus_texts`, hash-partitioned by ``doc_id`` while still raw text.
+
+    Per-document steps after tokenising (term counts, score sums) then reuse this
+    one shuffle. Jobs without such steps read the texts where they are.
+    """
+    return corpus_texts(annotations).repartition("doc_id")
 
 
 def latest_answers(emoji_answers: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emocascade.functions.labels import SCORED_EMOTIONS
-from emocascade.operators.scoring import label_map, logits, model_terms, probabilities, scores
+from emocascade.operators.features import Vectorizer
+from emocascade.operators.scoring import ScoringSpec, label_map, logits, model_terms, probabilities, scores
 from emocascade.plans.corpus import NEW_VERSION, corpus_vectorizer, hand_written_head, saved_model, scored
 from emocascade.plans.scoring import cascade
 from emocascade.sources.storage import new_work_dir
@@ -45,12 +46,27 @@ def prompt_stream(spark: SparkSession, tables_dir: str, name: str = "prompts") -
     )
 
 
-def frozen_terms(spark: SparkSession, tables_dir: str, out_dir: str):
-    """Fits the vectorizer, joins it with the model and writes the result once."""
-    vec = corpus_vectorizer(spark, tables_dir)
-    spec = scored(saved_model(spark, tables_dir, NEW_VERSION))
-    model_terms(vec, [spec]).write.mode("overwrite").parquet(f"{out_dir}/frozen-terms")
-    return vec, spec, spark.read.parquet(f"{out_dir}/frozen-terms")
+def frozen_model(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[Vectorizer, ScoringSpec, DataFrame, str]:
+    """The model that scores all prompts of ``out_dir``, also after a restart.
+
+    The first start copies the model's tables and fits its terms to the corpus, the
+    terms last. Later starts read what is there, whatever has changed since.
+    Returns the folder of the copied tables last.
+    """
+    frozen = f"{out_dir}/frozen"
+    try:
+        terms = spark.read.parquet(f"{frozen}/terms")
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        for name in ("model_weights", "model_heads", "head_weights"):
+            read_table(spark, tables_dir, name).write.mode("overwrite").parquet(f"{frozen}/{name}.parquet")
+        fitted = model_terms(corpus_vectorizer(spark, tables_dir), [scored(saved_model(spark, frozen, NEW_VERSION))])
+        fitted.coalesce(1).write.mode("overwrite").parquet(f"{frozen}/terms")
+        terms = spark.read.parquet(f"{frozen}/terms")
+    # Scoring with given terms needs only the vectorizer's way of making n-grams.
+    vec = Vectorizer(idf=terms.select("term", "idf"), n_docs=0, ngram_mode="shifted")
+    return vec, scored(saved_model(spark, frozen, NEW_VERSION)), terms, frozen
 
 
 def run_stream(
@@ -96,8 +112,8 @@ def run_stream(
 def stream_text_to_emoji(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Best emoji and its percent for every arriving prompt, exactly once."""
     out_dir = out_dir or new_work_dir(spark, "stream-emoji")
-    vec, spec, terms = frozen_terms(spark, tables_dir, out_dir)
-    head = hand_written_head(spark, tables_dir)
+    vec, spec, terms, frozen = frozen_model(spark, tables_dir, out_dir)
+    head = hand_written_head(spark, frozen)
 
     def score(prompts: DataFrame) -> DataFrame:
         out = cascade(vec, prompts, spec, head, key="prompt_id", terms_table=terms)
@@ -109,7 +125,7 @@ def stream_text_to_emoji(spark: SparkSession, tables_dir: str, out_dir: str | No
 def stream_emotion_maps(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Emotion name to score (3 decimals) for every arriving prompt, exactly once."""
     out_dir = out_dir or new_work_dir(spark, "stream-emotions")
-    vec, spec, terms = frozen_terms(spark, tables_dir, out_dir)
+    vec, spec, terms, _ = frozen_model(spark, tables_dir, out_dir)
 
     def score(prompts: DataFrame) -> DataFrame:
         z = logits(vec, prompts, [spec], key="prompt_id", terms_table=terms)
