@@ -88,10 +88,10 @@ def land(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 def _flight(rows: DataFrame, last: bool, level: int) -> DataFrame:
-    """Balances each ``(source, block)`` of ``row, source, size, chance, block``."""
+    """Balances each ``(source, block)`` of ``row, text_key, source, size, chance, block``."""
 
     def one(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("row", "ascending")])
+        table = table.sort_by([("text_key", "ascending"), ("row", "ascending")])
         chance, size = table["chance"].to_numpy(), table["size"].to_numpy()
         chance = balance(chance, size, np.random.default_rng([level, len(chance), int(size.sum())]))
         chance = land(chance, size) if last else chance
@@ -103,14 +103,14 @@ def _flight(rows: DataFrame, last: bool, level: int) -> DataFrame:
 def draw_balanced(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``(row, taken)``: 1 with the probability in ``chance``, else 0, balanced within each source.
 
-    ``rows`` has ``row`` (unique), ``source``, ``size`` and ``chance``. The draw depends
-    on these columns only, so reruns agree.
+    ``rows`` has ``row`` (unique), ``text_key``, ``source``, ``size`` and ``chance``. The
+    draw follows the order of ``text_key``, not of the rows, so reruns agree.
     """
     done, level = None, 0
     while True:
         largest = rows.groupBy("source").count().agg(F.max("count")).first()[0] or 0
         blocks = -(-largest // block_rows)
-        block = F.pmod(F.xxhash64("row", F.lit(level)), F.lit(max(blocks, 1)))
+        block = F.pmod(F.xxhash64("text_key", F.lit(level)), F.lit(max(blocks, 1)))
         moved = stored(_flight(rows.withColumn("block", block), blocks <= 1, level))
         settled = moved.where("chance in (0, 1)").select("row", F.col("chance").cast("int").alias("taken"))
         done = settled if done is None else done.union(settled)
@@ -147,7 +147,7 @@ def mix_sources(
         F.broadcast(rates.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of"))
     )
     planned = stored(planned.withColumn("chance", F.col("rate") - F.floor("rate")).drop("of"))
-    drawn = draw_balanced(planned.select("row", "source", "size", "chance"), block_rows)
+    drawn = draw_balanced(planned.select("row", "text_key", "source", "size", "chance"), block_rows)
     copies = (F.floor("rate") + F.col("taken")).cast("int").alias("copies")
     return planned.join(drawn, "row").select("doc_id", "text_key", "size", "source_size", "target", copies)
 
