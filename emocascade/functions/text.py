@@ -45,6 +45,15 @@ def complete_terms(w: str) -> Column:
     return F.when(n >= 2, F.concat(F.col(w), _pairs(w, n - 1))).otherwise(F.col(w))
 
 
+def phrases(w: str, n: int) -> Column:
+    """Every run of 1 to ``n`` consecutive words of column ``w``, space-joined."""
+    runs = [F.col(w)]
+    for k in range(1, n):
+        count = F.greatest(F.size(w) - k, F.lit(0))
+        runs.append(F.zip_with(F.slice(runs[-1], 1, count), F.slice(w, k + 1, count), lambda a, b: F.concat(a, F.lit(" "), b)))
+    return F.concat(*runs)
+
+
 def ngram_terms(w: str, ngram_mode: str = "shifted") -> Column:
     if ngram_mode not in NGRAM_MODES:
         raise ValueError(f"ngram_mode must be one of {NGRAM_MODES}, got {ngram_mode!r}")

@@ -27,10 +27,19 @@ from emocascade.functions.text import with_terms
 from emocascade.operators.ordered import dense_index
 from emocascade.sources.storage import cut_lineage
 
-# The IDF table is broadcast to a join only below this size; a row is a term
-# (taken as 40 bytes on average) and a double.
-BROADCAST_IDF_BYTES = 64 * 1024 * 1024
-IDF_ROW_BYTES = 48
+# A table of terms is broadcast to a join only below this measured size.
+BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def term_side(table: DataFrame, terms: DataFrame, numbers: int) -> DataFrame:
+    """``table`` for a join on ``term``: broadcast if its measured size is small.
+
+    ``terms`` holds at least the table's terms and is cheap to read; ``numbers`` is
+    how many 8-byte values go with each. Beyond the limit both sides are shuffled,
+    and AQE splits the partitions of very common terms.
+    """
+    size = terms.agg(F.sum(F.octet_length("term") + 8 * numbers + 16)).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table.hint("shuffle_merge")
 
 
 def by_document(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -50,19 +59,14 @@ def term_lists(docs: DataFrame, key: str = "doc_id", ngram_mode: str = "shifted"
     )
 
 
-def term_counts(
-    docs: DataFrame, key: str = "doc_id", ngram_mode: str = "shifted", keep_empty: bool = False
-) -> DataFrame:
+def term_counts(docs: DataFrame, key: str = "doc_id", ngram_mode: str = "shifted") -> DataFrame:
     """``(key, n_terms, term, cnt)`` per document and distinct term.
 
     The aggregate is keyed by the document first, so on input already
     partitioned by ``key`` (see :func:`by_document`) it runs without an
-    exchange; otherwise it shuffles partially aggregated counts. With
-    ``keep_empty`` a document without terms keeps one row with a NULL term
-    (``n_terms = 0``), so later per-document sums still see it.
+    exchange; otherwise it shuffles partially aggregated counts.
     """
-    explode = F.explode_outer if keep_empty else F.explode
-    exploded = term_lists(docs, key, ngram_mode).select(key, "n_terms", explode("terms").alias("term"))
+    exploded = term_lists(docs, key, ngram_mode).select(key, "n_terms", F.explode("terms").alias("term"))
     return exploded.groupBy(key, "n_terms", "term").agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -82,9 +86,16 @@ def term_frequency(docs: DataFrame, key: str = "doc_id", ngram_mode: str = "shif
     )
 
 
-def document_frequency(docs: DataFrame, ngram_mode: str = "shifted", key: str = "doc_id") -> DataFrame:
-    """``(term, df)``: number of documents whose term list contains the term."""
+def document_frequency(
+    docs: DataFrame, ngram_mode: str = "shifted", key: str = "doc_id", terms: DataFrame | None = None
+) -> DataFrame:
+    """``(term, df)``: number of documents whose term list contains the term.
+
+    With ``terms`` only those terms are counted, and the others never shuffled.
+    """
     distinct_terms = term_lists(docs, key, ngram_mode).select(F.explode(F.array_distinct("terms")).alias("term"))
+    if terms is not None:
+        distinct_terms = distinct_terms.join(term_side(terms, terms, 0), "term", "left_semi")
     return distinct_terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
 
@@ -106,17 +117,8 @@ class Vectorizer:
     ngram_mode: str = "shifted"
 
     def idf_side(self) -> DataFrame:
-        """The IDF table for a join, broadcast only when measured to be small.
-
-        The vocabulary grows with the corpus, so its row count is checked
-        (cheap on a materialised table); beyond the bound both sides are
-        shuffled on ``term`` and AQE splits partitions skewed by very common
-        terms.
-        """
-        idf = self.idf.select("term", "idf")
-        if idf.count() * IDF_ROW_BYTES <= BROADCAST_IDF_BYTES:
-            return F.broadcast(idf)
-        return idf.hint("shuffle_merge")
+        """The IDF table for a join, broadcast only when measured to be small."""
+        return term_side(self.idf.select("term", "idf"), self.idf, 1)
 
     def vocabulary(self) -> DataFrame:
         """``(term, term_id)``: dense ids in ascending code point order of term."""
@@ -129,10 +131,7 @@ class Vectorizer:
         corpus-sized term table is joined once.
         """
         table = self.idf.select("term", "idf").join(vocabulary.select("term", "term_id"), "term")
-        if self.idf.count() * (IDF_ROW_BYTES + 8) <= BROADCAST_IDF_BYTES:
-            table = F.broadcast(table)
-        else:
-            table = table.hint("shuffle_merge")
+        table = term_side(table, self.idf, 2)
         tf = term_frequency(docs, key, self.ngram_mode)
         return tf.join(table, "term").select(key, "term_id", (F.col("tf") * F.col("idf")).alias("x"))
 
@@ -149,7 +148,11 @@ class Vectorizer:
 
 
 def fit_vectorizer(
-    docs: DataFrame, ngram_mode: str = "shifted", key: str = "doc_id", n_docs: int | None = None
+    docs: DataFrame,
+    ngram_mode: str = "shifted",
+    key: str = "doc_id",
+    n_docs: int | None = None,
+    terms: DataFrame | None = None,
 ) -> Vectorizer:
     """Fits document frequencies and IDF over every document of ``docs``.
 
@@ -158,11 +161,12 @@ def fit_vectorizer(
     the shared folder: every later join reads it instead of re-running the
     corpus pass, and a lost executor does not send it back to the corpus.
     ``n_docs`` may pass N when the caller can count the source more cheaply
-    (a Parquet row count is read from file footers).
+    (a Parquet row count is read from file footers). ``terms`` limits the
+    vocabulary to the terms that a model weighs, when nothing else is needed.
     """
     if n_docs is None:
         n_docs = docs.count()
-    df = document_frequency(docs, ngram_mode, key)
+    df = document_frequency(docs, ngram_mode, key, terms)
     idf = cut_lineage(df.select("term", "df", idf_column(F.col("df"), n_docs).alias("idf")))
     return Vectorizer(idf=idf, n_docs=n_docs, ngram_mode=ngram_mode)
 

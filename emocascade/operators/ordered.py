@@ -1,101 +1,48 @@
 """Order-dependent operators that scale past one task per group.
 
 A window ``partitionBy(label).orderBy(doc_id)`` sends all of a label's rows
-to one task, and the most common label can hold most of the table. Instead
-the order column is cut into quantile buckets: each ``(group, bucket)``
-window stays bounded, and a small per-bucket table supplies the offsets of
-earlier buckets. The groups are label sets (tens of values), so that offset
-table has at most ``groups x buckets`` rows and is safe to broadcast.
+to one task, and the most common label can hold most of the table. A prefix or
+suffix of a group only needs the key at which it ends, though, and counts per
+slot of the key range find that without ordering the group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emocascade.sources.storage import cut_lineage
 
-MAX_BUCKETS = 4096
+# Slots that the key range is cut into when a row is looked up by its position.
+KEY_SLOTS = 1 << 16
 
 
-def default_buckets(df: DataFrame) -> int:
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(MAX_BUCKETS, 4 * parts))
+def keys_at(rows: DataFrame, by: Sequence[str], key: str, positions: DataFrame, few_groups: bool = False) -> DataFrame:
+    """``(by..., at, key)``: the ``key`` of row number ``at`` of each group, in ascending order.
 
-
-def quantile_splits(df: DataFrame, col: str, buckets: int) -> list[float]:
-    """At most ``buckets - 1`` sorted, distinct split points of numeric ``col``."""
-    if buckets <= 1:
-        return []
-    probs = [k / buckets for k in range(1, buckets)]
-    qs = df.approxQuantile(col, probs, 1.0 / (4 * buckets))
-    return sorted(set(q for q in qs if q is not None))
-
-
-def bucket_of(c: Column, splits: Sequence[float], lo: int = 0) -> Column:
-    """Number of split points ``<= c``, as a balanced CASE tree (monotone in c)."""
-    if not splits:
-        return F.lit(lo)
-    mid = len(splits) // 2
-    return F.when(c < F.lit(splits[mid]), bucket_of(c, splits[:mid], lo)).otherwise(
-        bucket_of(c, splits[mid + 1:], lo + mid + 1)
-    )
-
-
-def ranked(
-    df: DataFrame,
-    by: Sequence[str],
-    order: str,
-    tallies: Mapping[str, Column] | None = None,
-    descending: bool = False,
-    buckets: int | None = None,
-) -> DataFrame:
-    """Adds each row's 1-based position in its group and running tallies.
-
-    ``pos`` is the row's position within ``by`` ordered by ``order`` (ties
-    must not occur within a group). For each ``name -> column`` in
-    ``tallies``, ``before_<name>`` is the sum of that column over the
-    group's earlier rows. ``by`` must have a bounded number of distinct
-    values (a label set).
+    ``positions`` is ``(by..., at)`` with 1-based row numbers; those past the end of
+    a group give no row. Keys are integers and may repeat. Rows are counted per
+    group and slot of the key range first, and only the slots that hold a wanted
+    position are looked into, so no task orders a whole group. ``few_groups`` says
+    that the groups are a bounded set of labels: their slots are then broadcast, and the
+    result is checkpointed, so that filters by it do not repeat the search.
     """
-    tallies = dict(tallies or {})
-    by = list(by)
-    key = -F.col(order) if descending else F.col(order)
-    base = df.withColumn("_ord", key)
-    for name, c in tallies.items():
-        base = base.withColumn(f"_t_{name}", c.cast("long"))
-    splits = quantile_splits(base, "_ord", buckets or default_buckets(df))
-    base = base.withColumn("_bucket", bucket_of(F.col("_ord"), splits))
-
-    w = Window.partitionBy(*by, "_bucket").orderBy("_ord")
-    prev = w.rowsBetween(Window.unboundedPreceding, -1)
-    inner = base.select(
-        "*",
-        F.row_number().over(w).alias("_rn"),
-        *[F.coalesce(F.sum(f"_t_{n}").over(prev), F.lit(0)).alias(f"_ib_{n}") for n in tallies],
-    )
-    # Per (group, bucket) totals; the input is already partitioned by these
-    # keys, so this aggregate reuses the window's shuffle.
-    stats = inner.groupBy(*by, "_bucket").agg(
-        F.count(F.lit(1)).alias("_bn"), *[F.sum(f"_t_{n}").alias(f"_bs_{n}") for n in tallies]
-    )
-    wb = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.select(
-        *by,
-        "_bucket",
-        F.coalesce(F.sum("_bn").over(wb), F.lit(0)).alias("_off_n"),
-        *[F.coalesce(F.sum(f"_bs_{n}").over(wb), F.lit(0)).alias(f"_off_{n}") for n in tallies],
-    )
-    out = inner.join(F.broadcast(offsets), [*by, "_bucket"])
-    out = out.withColumn("pos", F.col("_off_n") + F.col("_rn"))
-    for n in tallies:
-        out = out.withColumn(f"before_{n}", F.col(f"_off_{n}") + F.col(f"_ib_{n}"))
-    helper = ["_ord", "_bucket", "_rn", "_off_n"] + [
-        f"{p}_{n}" for n in tallies for p in ("_t", "_ib", "_off")
-    ]
-    return out.drop(*helper)
+    lo, hi = rows.agg(F.min(key), F.max(key)).first()
+    width = ((hi or 0) - (lo or 0)) // KEY_SLOTS + 1
+    slotted = rows.select(*by, key, F.expr(f"(`{key}` - {lo or 0}L) div {width}L").alias("_slot"))
+    slots = slotted.groupBy(*by, "_slot").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(*by).orderBy("_slot")) - F.col("_n")
+    wanted = slots.withColumn("_before", before).join(F.broadcast(positions) if few_groups else positions, list(by))
+    wanted = wanted.where((F.col("_before") < F.col("at")) & (F.col("at") <= F.col("_before") + F.col("_n"))).drop("_n")
+    inside = slotted.join(F.broadcast(wanted) if few_groups else wanted, [*by, "_slot"])
+    keys = inside.groupBy(*by, "at", "_before", key).agg(F.count(F.lit(1)).alias("_n"))
+    last = F.col("_before") + F.sum("_n").over(Window.partitionBy(*by, "at").orderBy(key))
+    keys = keys.withColumn("_last", last)
+    found = keys.where((F.col("_last") - F.col("_n") < F.col("at")) & (F.col("at") <= F.col("_last")))
+    found = found.select(*by, "at", key)
+    return cut_lineage(found) if few_groups else found
 
 
 def dense_index(df: DataFrame, col: str, id_col: str) -> DataFrame:

@@ -2,20 +2,19 @@
 
 Every operator here is order-dependent (a prefix by ``doc_id``, the first or
 last k rows of a class). A plain ``Window.partitionBy(label)`` would put all
-of a label's rows into one task, and one label can hold most of the corpus,
-so positions and running counts come from :func:`ranked`, which windows
-over bounded ``(label, bucket)`` slices and adds broadcast offsets. Per-label
-totals are label-set sized (tens of rows) and are broadcast to the rows.
+of a label's rows into one task, and one label can hold most of the corpus.
+Each sample or split is a cut-off of ``doc_id`` per label instead
+(:func:`keys_at`), so its rows are filtered where they are read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emocascade.operators.ordered import ranked
+from emocascade.operators.ordered import keys_at
 
 
 def unpivot_targets(wide: DataFrame, key: str, labels: Sequence[str], label_col: str = "label") -> DataFrame:
@@ -43,17 +42,25 @@ def label_counts(targets: DataFrame, labels: Sequence[str], label_col: str = "la
     )
 
 
+def with_cut(rows: DataFrame, among: DataFrame, by: list[str], at: Column, key: str) -> DataFrame:
+    """``rows`` plus ``cut``: per group, the key of row number ``at`` of ``among``.
+
+    ``at`` is an aggregate over the group's ``rows``; ``cut`` is NULL where
+    ``among`` has no such row.
+    """
+    cuts = keys_at(among, by, key, rows.groupBy(*by).agg(at.cast("long").alias("at")), few_groups=True)
+    return rows.join(F.broadcast(cuts.select(*by, F.col(key).alias("cut"))), by, "left")
+
+
 def prefix_sample(targets: DataFrame, key: str = "doc_id", label_col: str = "label") -> DataFrame:
     """The per-label training sample as the classifier draws it.
 
     Ordered by ``key``, keep every row up to and including the negative
     number ``n_pos + 1``; with fewer negatives keep all rows. This keeps the
-    natural class ratio. Adds ``pos``, the row's 1-based position.
+    natural class ratio.
     """
-    n_pos = targets.groupBy(label_col).agg(F.sum("y").alias("_n_pos"))
-    r = ranked(targets, [label_col], key, {"neg": F.lit(1) - F.col("y")})
-    kept = r.join(F.broadcast(n_pos), label_col).where(F.col("before_neg") <= F.col("_n_pos"))
-    return kept.select(label_col, key, "y", "pos")
+    cut = with_cut(targets, targets.where(F.col("y") == 0), [label_col], F.sum("y") + 1, key)
+    return cut.where(F.col("cut").isNull() | (F.col(key) <= F.col("cut"))).select(label_col, key, "y")
 
 
 def balanced_sample(targets: DataFrame, key: str = "doc_id", label_col: str = "label") -> DataFrame:
@@ -63,24 +70,21 @@ def balanced_sample(targets: DataFrame, key: str = "doc_id", label_col: str = "l
     ``min(n_pos, n_neg)`` of each class by ``key``. A label lacking either
     class keeps nothing.
     """
-    sizes = targets.groupBy(label_col).agg(
-        F.least(F.sum("y"), F.sum(F.lit(1) - F.col("y"))).alias("_quota")
-    )
-    r = ranked(targets, [label_col, "y"], key)
-    kept = r.join(F.broadcast(sizes), label_col).where(F.col("pos") <= F.col("_quota"))
+    quota = F.least(F.sum("y"), F.sum(F.lit(1) - F.col("y")))
+    sizes = targets.groupBy(label_col).agg(quota.cast("long").alias("at"))
+    sizes = sizes.select(label_col, "at", F.explode(F.array(F.lit(0), F.lit(1))).alias("y"))
+    cuts = keys_at(targets, [label_col, "y"], key, sizes, few_groups=True).withColumnRenamed(key, "cut")
+    kept = targets.join(F.broadcast(cuts), [label_col, "y"]).where(F.col(key) <= F.col("cut"))
     return kept.select(label_col, key, "y")
 
 
-def validation_split(sample: DataFrame, val_frac: float = 0.2, label_col: str = "label") -> DataFrame:
-    """Adds ``split``: the first ``floor(val_frac * n)`` sampled rows validate.
-
-    ``sample`` carries ``pos``, the row's position in its label's sample
-    (as :func:`prefix_sample` gives); nothing is shuffled.
-    """
-    sizes = sample.groupBy(label_col).agg(F.count(F.lit(1)).alias("_n"))
-    n_val = F.floor(F.lit(float(val_frac)) * F.col("_n"))
-    split = F.when(F.col("pos") <= n_val, F.lit("validation")).otherwise(F.lit("train"))
-    return sample.join(F.broadcast(sizes), label_col).withColumn("split", split).drop("_n")
+def validation_split(
+    sample: DataFrame, val_frac: float = 0.2, key: str = "doc_id", label_col: str = "label"
+) -> DataFrame:
+    """Adds ``split``: the first ``floor(val_frac * n)`` sampled rows by ``key`` validate."""
+    cut = with_cut(sample, sample, [label_col], F.floor(F.lit(float(val_frac)) * F.count(F.lit(1))), key)
+    split = F.when(F.col(key) <= F.col("cut"), F.lit("validation")).otherwise(F.lit("train"))
+    return cut.withColumn("split", split).select(*sample.columns, "split")
 
 
 def last_positives_holdout(
@@ -88,13 +92,12 @@ def last_positives_holdout(
 ) -> DataFrame:
     """Adds ``split``: per label, the ``k`` positives with the largest key validate.
 
-    All other rows (negatives and earlier positives) train. Ranked in
-    descending key order, a row validates when it is positive and fewer
-    than ``k`` positives come after it.
+    All other rows (negatives and earlier positives) train.
     """
-    r = ranked(targets, [label_col], key, {"pos_": F.col("y")}, descending=True)
-    split = F.when((F.col("y") == 1) & (F.col("before_pos_") < k), F.lit("validation")).otherwise(F.lit("train"))
-    return r.select(label_col, key, "y", split.alias("split"))
+    first = F.greatest(F.sum("y") - (k - 1), F.lit(1))
+    cut = with_cut(targets, targets.where(F.col("y") == 1), [label_col], first, key)
+    held = (F.col("y") == 1) & (F.col(key) >= F.col("cut"))
+    return cut.select(label_col, key, "y", F.when(held, F.lit("validation")).otherwise(F.lit("train")).alias("split"))
 
 
 def first_rows(df: DataFrame, n: int, key: str = "doc_id") -> DataFrame:

@@ -18,12 +18,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emocascade.functions.math import rescale, sigmoid
-from emocascade.operators.features import Vectorizer, term_counts
+from emocascade.operators.features import Vectorizer, term_lists, term_side
 
 
 @dataclass(frozen=True)
@@ -93,35 +94,25 @@ class ScoringSpec:
     use_bias: bool = True
 
 
+def weighed_terms(specs: Sequence[ScoringSpec]) -> DataFrame:
+    """``(term)``: the distinct terms that the models have weights for."""
+    return reduce(DataFrame.union, [s.model.weights.select("term") for s in specs]).distinct()
+
+
 def model_terms(vectorizer: Vectorizer, specs: Sequence[ScoringSpec]) -> DataFrame:
-    """``(term, idf, <name>_<i> ...)`` for vocabulary terms that any model weighs."""
+    """``(term, idf, <name>_<i> ...)`` for vocabulary terms that any model weighs.
+
+    Marked for broadcast if the models' terms show that it is small.
+    """
     table = None
     for spec in specs:
         wide = _wide_weights(spec.model, spec.labels, f"{spec.name}_")
         table = wide if table is None else table.join(wide, "term", "full")
     cols = [c for c in table.columns if c != "term"]
     table = table.select("term", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in cols])
-    return vectorizer.idf_side().join(table, "term")
-
-
-# The model-term table is broadcast only when the model bounds it below this
-# many bytes: one row per weighted term, a double per label plus the term.
-BROADCAST_MODEL_BYTES = 64 * 1024 * 1024
-
-
-def model_side(mt: DataFrame, specs: Sequence[ScoringSpec]) -> DataFrame:
-    """The model-term table, marked for broadcast only behind a size check.
-
-    Its rows are bounded by the distinct terms the models weigh, which a
-    count over the (small) weight tables measures without touching the
-    corpus. Larger models join by shuffling both sides on ``term``, and
-    AQE splits partitions skewed by very common terms.
-    """
-    n_terms = sum(s.model.weights.select("term").distinct().count() for s in specs)
-    width = 8 * (1 + sum(len(s.labels) for s in specs)) + 32
-    if n_terms * width <= BROADCAST_MODEL_BYTES:
-        return F.broadcast(mt)
-    return mt.hint("shuffle_merge")
+    known, numbers = weighed_terms(specs), 1 + len(cols)
+    joined = vectorizer.idf.select("term", "idf").join(term_side(table, known, numbers), "term")
+    return term_side(joined, known, numbers)
 
 
 def logits(
@@ -133,17 +124,15 @@ def logits(
 ) -> DataFrame:
     """``(key, <name> array<double>)``: per-document logits for each spec.
 
-    ``z = sum(x * weight) + bias`` over the document's vocabulary terms, with
-    ``x = (cnt / n_terms) * idf`` and ``n_terms`` counting all of its terms.
+    ``z = sum(idf / n_terms * weight) + bias`` over every occurrence of a
+    vocabulary term in the document, with ``n_terms`` counting all of its terms.
     ``terms_table`` may pass a precomputed :func:`model_terms` table.
     """
     mt = terms_table if terms_table is not None else model_terms(vectorizer, specs)
-    counts = term_counts(docs, key, vectorizer.ngram_mode, keep_empty=True)
-    tf = F.when(F.col("n_terms") > 0, F.col("cnt") / F.col("n_terms")).otherwise(F.lit(0.0))
-    counts = counts.select(key, "term", tf.alias("_tf"))
+    terms = term_lists(docs, key, vectorizer.ngram_mode).select(key, "n_terms", F.explode_outer("terms").alias("term"))
     zcols = [f"{s.name}_{i}" for s in specs for i in range(len(s.labels))]
-    x = F.col("_tf") * F.col("idf")
-    weighted = counts.join(model_side(mt, specs), "term", "left")
+    x = F.col("idf") / F.col("n_terms")
+    weighted = terms.join(mt, "term", "left")
     contrib = weighted.select(key, *[F.coalesce(x * F.col(c), F.lit(0.0)).alias(c) for c in zcols])
     sums = contrib.groupBy(key).agg(*[F.sum(c).alias(c) for c in zcols])
     out = [F.col(key)]

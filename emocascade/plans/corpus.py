@@ -7,12 +7,14 @@ Each job reads what it needs from a tables folder holding
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emocascade.functions.labels import SCORED_EMOTIONS
 from emocascade.operators.features import Vectorizer, fit_vectorizer
 from emocascade.operators.head import DenseHead, head_from_sheet
-from emocascade.operators.scoring import LinearModel, ScoringSpec, model_version
+from emocascade.operators.scoring import LinearModel, ScoringSpec, model_version, weighed_terms
 from emocascade.sources.tables import corpus_documents, corpus_texts, read_table
 
 NEW_VERSION = "v2"
@@ -38,6 +40,12 @@ def corpus_vectorizer(spark: SparkSession, tables_dir: str, ngram_mode: str = "s
     return fit_vectorizer(unsorted_corpus(spark, tables_dir), ngram_mode, n_docs=n_docs)
 
 
+def model_vectorizer(spark: SparkSession, tables_dir: str, specs: Sequence[ScoringSpec]) -> Vectorizer:
+    """:func:`corpus_vectorizer` for the terms that the models weigh; scoring reads no others."""
+    n_docs = read_table(spark, tables_dir, "annotations").count()
+    return fit_vectorizer(unsorted_corpus(spark, tables_dir), n_docs=n_docs, terms=weighed_terms(specs))
+
+
 def saved_model(spark: SparkSession, tables_dir: str, version: str = NEW_VERSION) -> LinearModel:
     return model_version(
         read_table(spark, tables_dir, "model_weights"),

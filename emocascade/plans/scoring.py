@@ -2,10 +2,10 @@
 
 All jobs score every annotations row with the saved stage-1 model (new
 version unless stated) over the TF-IDF vectorizer fitted on the same rows.
-The plan per job: one corpus pass to fit document frequencies (shuffle on
-term, partially aggregated), one corpus pass to score (one join against the
-model-term table, then a partially aggregated shuffle on doc_id). The
-emoji head is inlined as literals after the aggregate.
+The plan per job: one corpus pass to fit the document frequencies of the terms
+that the model weighs, one corpus pass to score (one join against the
+model-term table, then sums per document). The emoji head is inlined as
+literals after the aggregate.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from emocascade.plans.corpus import (
     NEW_VERSION,
     OLD_VERSION,
     corpus,
-    corpus_vectorizer,
     hand_written_head,
+    model_vectorizer,
     saved_model,
     scored,
 )
@@ -39,8 +39,8 @@ from emocascade.sources.storage import new_work_dir
 
 def corpus_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(doc_id, p array<double>)``: stage-1 probabilities in scored order."""
-    vec = corpus_vectorizer(spark, tables_dir)
     spec = scored(saved_model(spark, tables_dir, NEW_VERSION))
+    vec = model_vectorizer(spark, tables_dir, [spec])
     z = logits(vec, corpus(spark, tables_dir), [spec])
     return z.select("doc_id", probabilities(F.col("z")).alias("p"))
 
@@ -51,8 +51,8 @@ def score_documents(spark: SparkSession, tables_dir: str, docs: DataFrame) -> Da
     The vectorizer is fitted on the whole corpus and the saved new model is
     used; only ``docs`` are scored.
     """
-    vec = corpus_vectorizer(spark, tables_dir)
     spec = scored(saved_model(spark, tables_dir, NEW_VERSION))
+    vec = model_vectorizer(spark, tables_dir, [spec])
     z = logits(vec, docs, [spec])
     return z.select("doc_id", scores(probabilities(F.col("z"))).alias("scores"))
 
@@ -116,11 +116,11 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     table and one aggregate. ``old`` is NULL for a label the old version
     does not have.
     """
-    vec = corpus_vectorizer(spark, tables_dir)
     new = saved_model(spark, tables_dir, NEW_VERSION)
     old = saved_model(spark, tables_dir, OLD_VERSION)
     old_labels = set(old.labels())
-    z = logits(vec, corpus(spark, tables_dir), [scored(new, "zn"), scored(old, "zo")])
+    specs = [scored(new, "zn"), scored(old, "zo")]
+    z = logits(model_vectorizer(spark, tables_dir, specs), corpus(spark, tables_dir), specs)
     has_old = F.array(*[F.lit(lbl in old_labels) for lbl in SCORED_EMOTIONS])
     new_s = F.transform("zn", lambda v: F.bround(clip01(F.lit(4.0) * sigmoid(v) - F.lit(2.0)), 3))
     old_p = F.zip_with("zo", has_old, lambda v, ok: F.when(ok, F.bround(sigmoid(v), 3)))
@@ -150,16 +150,16 @@ def cascade(
 
 def text_to_emoji(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship cascade: best emoji and its percent for every document."""
-    vec = corpus_vectorizer(spark, tables_dir)
     spec = scored(saved_model(spark, tables_dir, NEW_VERSION))
+    vec = model_vectorizer(spark, tables_dir, [spec])
     out = cascade(vec, corpus(spark, tables_dir), spec, hand_written_head(spark, tables_dir))
     return out.select("doc_id", "best", F.col("best_pct").alias("pct"))
 
 
 def text_to_emoji_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full cascade result: percent per emoji, keyed by emoji, and the best."""
-    vec = corpus_vectorizer(spark, tables_dir)
     spec = scored(saved_model(spark, tables_dir, NEW_VERSION))
+    vec = model_vectorizer(spark, tables_dir, [spec])
     head = hand_written_head(spark, tables_dir)
     out = cascade(vec, corpus(spark, tables_dir), spec, head)
     return out.select("doc_id", label_map(EMOJI, F.col("pct")).alias("pct"), "best")

@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emocascade.functions.labels import SCORED_EMOTIONS
-from emocascade.operators.features import Vectorizer
+from emocascade.operators.features import Vectorizer, term_side
 from emocascade.operators.scoring import ScoringSpec, label_map, logits, model_terms, probabilities, scores
-from emocascade.plans.corpus import NEW_VERSION, corpus_vectorizer, hand_written_head, saved_model, scored
+from emocascade.plans.corpus import NEW_VERSION, hand_written_head, model_vectorizer, saved_model, scored
 from emocascade.plans.scoring import cascade
 from emocascade.sources.storage import new_work_dir
 from emocascade.sources.tables import is_exit_prompt, read_table
@@ -61,11 +61,13 @@ def frozen_model(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[Ve
             raise
         for name in ("model_weights", "model_heads", "head_weights"):
             read_table(spark, tables_dir, name).write.mode("overwrite").parquet(f"{frozen}/{name}.parquet")
-        fitted = model_terms(corpus_vectorizer(spark, tables_dir), [scored(saved_model(spark, frozen, NEW_VERSION))])
+        specs = [scored(saved_model(spark, frozen, NEW_VERSION))]
+        fitted = model_terms(model_vectorizer(spark, tables_dir, specs), specs)
         fitted.coalesce(1).write.mode("overwrite").parquet(f"{frozen}/terms")
         terms = spark.read.parquet(f"{frozen}/terms")
     # Scoring with given terms needs only the vectorizer's way of making n-grams.
     vec = Vectorizer(idf=terms.select("term", "idf"), n_docs=0, ngram_mode="shifted")
+    terms = term_side(terms, terms, len(terms.columns) - 1)
     return vec, scored(saved_model(spark, frozen, NEW_VERSION)), terms, frozen
 
 
@@ -139,8 +141,8 @@ def batch_text_to_emoji(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same result computed as one batch job over the whole prompts table."""
     from emocascade.sources.tables import distinct_prompts
 
-    vec = corpus_vectorizer(spark, tables_dir)
     spec = scored(saved_model(spark, tables_dir, NEW_VERSION))
+    vec = model_vectorizer(spark, tables_dir, [spec])
     prompts = distinct_prompts(read_table(spark, tables_dir, "prompts"))
     prompts = prompts.where(~is_exit_prompt(F.col("text")))
     out = cascade(vec, prompts, spec, hand_written_head(spark, tables_dir), key="prompt_id")

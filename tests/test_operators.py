@@ -11,7 +11,7 @@ from emocascade.functions.math import rescale, rounded_rescale
 from emocascade.operators import features as fe
 from emocascade.operators import sampling, training
 from emocascade.operators.head import weight_sheet_parameters
-from emocascade.operators.ordered import ranked
+from emocascade.operators.ordered import keys_at
 
 
 def docs(spark, rows):
@@ -105,14 +105,24 @@ def prefix_ids(t):
     return sorted(r["doc_id"] for r in sampling.prefix_sample(t).collect())
 
 
-def test_ranked_positions_do_not_depend_on_bucket_count(spark):
-    t = spark.createDataFrame([("a" if i % 3 else "b", i, (i * 7) % 2) for i in range(200)],
-                              "label string, doc_id bigint, y int")
-    one = {(r["label"], r["doc_id"]): (r["pos"], r["before_neg"]) for r in
-           ranked(t, ["label"], "doc_id", {"neg": F.lit(1) - F.col("y")}, buckets=1).collect()}
-    many = {(r["label"], r["doc_id"]): (r["pos"], r["before_neg"]) for r in
-            ranked(t, ["label"], "doc_id", {"neg": F.lit(1) - F.col("y")}, buckets=16).collect()}
-    assert one == many
+@pytest.mark.parametrize("spread", [1, 10**12])
+def test_keys_are_found_by_position(spark, spread):
+    rows = [("a" if i % 3 else "b", (i * i % 97 - 40) * spread) for i in range(200)]
+    groups = {g: sorted(k for h, k in rows if h == g) for g in "ab"}
+    places = [("a", 1), ("a", 60), ("a", len(groups["a"])), ("b", 7), ("b", len(groups["b"]) + 1), ("none", 1)]
+    t, at = spark.createDataFrame(rows, "g string, k bigint"), spark.createDataFrame(places, "g string, at bigint")
+    expected = {(g, n): groups[g][n - 1] for g, n in places if g in groups and n <= len(groups[g])}
+    for few in (True, False):
+        assert {(r["g"], r["at"]): r["k"] for r in keys_at(t, ["g"], "k", at, few_groups=few).collect()} == expected
+
+
+def test_a_label_stops_when_a_check_does_not_improve(spark):
+    # Tie at 4 decimals; steady gain; a missing loss between two equal ones; no loss at all.
+    losses = {"tie": [0.5, 0.40001, 0.4], "gain": [0.5, 0.4, 0.3], "gap": [0.5, None, 0.5], "none": [None, None, None]}
+    rows = [(lbl, 1000 * k, v) for lbl, vs in losses.items() for k, v in enumerate(vs)] + [("tie", 3000, 0.1)]
+    ends = training.stopping_checks(spark.createDataFrame(rows, "label string, epoch bigint, val_bce double")).collect()
+    assert {r["label"]: tuple(r)[1:] for r in ends} == {
+        "tie": (True, 2000, 0.4), "gain": (False, 2000, 0.3), "gap": (False, 2000, 0.5), "none": (False, 2000, None)}
 
 
 @pytest.mark.parametrize("p,score,binary,old_binary", [
