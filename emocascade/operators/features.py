@@ -42,11 +42,6 @@ def term_side(table: DataFrame, terms: DataFrame, numbers: int) -> DataFrame:
     return F.broadcast(table) if size <= BROADCAST_BYTES else table.hint("shuffle_merge")
 
 
-def by_document(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``docs`` hash-partitioned by ``key`` so per-document work needs no more shuffles."""
-    return docs.repartition(key)
-
-
 def tokenized(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """``(key, words)``: lower-cased word tokens of every document, in order."""
     return with_terms(docs.select(key, "text")).select(key, "words")
@@ -63,7 +58,7 @@ def term_counts(docs: DataFrame, key: str = "doc_id", ngram_mode: str = "shifted
     """``(key, n_terms, term, cnt)`` per document and distinct term.
 
     The aggregate is keyed by the document first, so on input already
-    partitioned by ``key`` (see :func:`by_document`) it runs without an
+    partitioned by ``key`` it runs without an
     exchange; otherwise it shuffles partially aggregated counts.
     """
     exploded = term_lists(docs, key, ngram_mode).select(key, "n_terms", F.explode("terms").alias("term"))
