@@ -63,6 +63,11 @@ def probability_error(p: Column, y: Column, eps: float = EPS, pos_weight: float
     return c * (p - y) / (p * (F.lit(1.0) - p) + F.lit(eps))
 
 
+def logit_error(p: Column, y: Column, eps: float = EPS, pos_weight: float = 1.0) -> Column:
+    """Error term ``c (p - y)``: the derivative of the loss with respect to the logit."""
+    return F.when(y == 1, F.lit(pos_weight)).otherwise(F.lit(1.0)) * (p - y)
+
+
 def percent(p: Column) -> Column:
     """Percent at 4 decimals of a probability first rounded to 15 decimals."""
     return F.bround(F.lit(100.0) * F.bround(p, 15), 4)

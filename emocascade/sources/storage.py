@@ -2,13 +2,13 @@
 
 Jobs never pick a machine-local temporary folder. They read
 ``spark.checkpoint.dir`` (or the folder given to ``setCheckpointDir``) from
-the session, falling back to the session's warehouse directory, and each
-run writes under a fresh, uniquely named subfolder of it, so reruns and
-concurrent runs never collide.
+the session, and each run writes under a fresh, uniquely named subfolder of
+it, so reruns and concurrent runs never collide.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +18,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     ``spark.checkpoint.dir`` (or a folder already given to
-    ``setCheckpointDir``) when the session names one; otherwise a folder
-    under the session's warehouse directory, which a cluster keeps on
-    storage that every executor shares.
+    ``setCheckpointDir``) when the session names one. Only a session that runs on
+    one machine may leave it out, and then uses its warehouse folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/emocascade-checkpoints"
     spark.sparkContext.setCheckpointDir(root)

@@ -4,7 +4,7 @@ The vectorizer and model are fitted and joined once, before the stream
 starts, and written as one frozen model-term table ``(term, idf, weights)``;
 every micro-batch reads that table and never refits anything. Scoring a
 prompt aggregates over its terms, so it runs as a batch job inside
-``foreachBatch`` and needs no streaming state or watermark.
+``foreachBatch`` and needs no watermark.
 
 Exactly-once output across restarts:
 
@@ -12,9 +12,9 @@ Exactly-once output across restarts:
   resumes after the last committed batch;
 * batch ``b`` overwrites its own folder ``results/batch=b``, so a batch that
   is replayed after a failure replaces, never doubles, its output;
-* a prompt delivered again in a later batch is dropped by an anti-join
-  against the results of earlier batches (partition-pruned by batch id);
-  within a batch, repeated deliveries collapse with ``dropDuplicates``.
+* a prompt delivered again, in the same batch or any later one, is dropped by
+  the stream's own state, which holds the ids seen so far and is looked up for
+  the arriving prompts only.
 """
 
 from __future__ import annotations
@@ -84,25 +84,14 @@ def run_stream(
     """
     results = f"{out_dir}/results"
 
-    def earlier_ids(batch_id: int) -> DataFrame | None:
-        try:
-            done = spark.read.option("basePath", results).parquet(results)
-        except AnalysisException as err:
-            if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return None
-            raise
-        return done.where(F.col("batch") < batch_id).select("prompt_id")
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prompts = batch.dropDuplicates(["prompt_id"]).where(~is_exit_prompt(F.col("text")))
+        prompts = batch.where(~is_exit_prompt(F.col("text")))
         prompts = prompts.select("prompt_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-        seen = earlier_ids(batch_id)
-        if seen is not None:
-            prompts = prompts.join(seen, "prompt_id", "left_anti")
         score_batch(prompts).write.mode("overwrite").parquet(f"{results}/batch={batch_id}")
 
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.dropDuplicates(["prompt_id"])
+        .writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()

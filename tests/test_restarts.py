@@ -6,7 +6,6 @@ import pytest
 
 from emocascade.operators.solver import fit_per_label
 from emocascade.plans import featurize, training
-from emocascade.plans.corpus import corpus_vectorizer
 from emocascade.sources import artifacts
 from emocascade.streaming import scorer
 
@@ -45,8 +44,7 @@ def test_labels_of_one_class_get_a_model(spark, small_dir):
     rows = rows.where("label in ('joy', 'anger')").selectExpr(
         "label", "doc_id", "CASE WHEN label = 'joy' THEN y ELSE 0 END AS y", "split"
     )
-    vec = corpus_vectorizer(spark, small_dir)
-    losses, weights, heads = fit_per_label(rows, features, vec, ["joy", "anger"], max_iter=5)
+    losses, weights, heads = fit_per_label(rows, features, ["joy", "anger"], max_iter=5)
     loss = {r["label"]: r["train_log_loss"] for r in losses.collect()}
     assert loss["anger"] < 1e-9 and 0 < loss["joy"] < 0.7
     assert {r["label"] for r in weights.select("label").distinct().collect()} == {"joy"}
