@@ -1,10 +1,10 @@
 """Finds benchmark items that leaked into training text.
 
 Word n-grams of the items are looked up in every document. Around hits, passages
-are cut out. Of each item's n-grams, the half that is rarest in the corpus serve as
-seeds, which join passages to items; frequent ones would join passages that only
-share a turn of phrase. A Smith-Waterman alignment of words then scores each pair,
-so copies count even if words were changed, added or left out.
+are cut out, and each is paired with all items that it shares an n-gram with: an
+edited or partial copy may keep only a few, common ones. A bound from the words in
+common drops pairs that cannot leak. A Smith-Waterman alignment of words scores the
+others, so copies count even if words were changed, added or left out.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emocascade.llm.gram_filter import filter_table, passes
@@ -51,6 +51,17 @@ def align(passage: np.ndarray, item: np.ndarray) -> int:
     return best
 
 
+def highest_score(passage: np.ndarray, item: np.ndarray) -> int:
+    """No alignment scores more: in the part of the item that it covers, words not in the passage cost 1 each."""
+    sums = np.concatenate(([0], np.cumsum(np.where(np.isin(item, passage), 1, -1))))
+    return int((sums - np.minimum.accumulate(sums)).max())
+
+
+def leak_score(passage: np.ndarray, item: np.ndarray) -> int:
+    """The alignment's score, or 0 if it cannot reach a limit."""
+    return align(passage, item) if highest_score(passage, item) >= min(LEAST_SHARE * len(item), LEAST_WORDS) else 0
+
+
 def _item_grams(items: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,21 +121,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     grams = stored(_item_grams(items).distinct())
     passages = stored(_passages(docs, filter_table(grams)).withColumn("place", F.monotonically_increasing_id()))
     hits = passages.select("place", F.explode("hashes").alias("hash"))
-    counts = hits.groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
-    # The rows of one window are the n-grams of one benchmark item.
-    by_rarity = Window.partitionBy("item").orderBy(F.coalesce("n", F.lit(0)), "hash")
-    seeds = (
-        grams.join(counts, "hash", "left")
-        .withColumn("rank", F.percent_rank().over(by_rarity))
-        .where("rank <= 0.5")
-        .select("item", "hash")
-    )
-    pairs = hits.join(seeds, "hash").select("place", "item").distinct()
+    pairs = hits.join(grams, "hash").select("place", "item").distinct()
 
     @F.arrow_udf("struct<score: int, words: int>")
     def alignment(passage: pa.Array, item: pa.Array) -> pa.Array:
         sides = list(zip(word_values(passage), word_values(item)))
-        scores = [pa.array(x, pa.int32()) for x in ([align(a, b) for a, b in sides], [len(b) for _, b in sides])]
+        scores = [pa.array(x, pa.int32()) for x in ([leak_score(a, b) for a, b in sides], [len(b) for _, b in sides])]
         return pa.StructArray.from_arrays(scores, names=["score", "words"])
 
     scored = (

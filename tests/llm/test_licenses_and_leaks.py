@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 
-from emocascade.llm.decontamination import align, drop_leaks, find_leaks
+from emocascade.llm.decontamination import align, drop_leaks, find_leaks, highest_score
 from emocascade.llm.license_scan import PHRASES, TEMPLATES, document_licenses, scan_licenses
 
 
@@ -55,7 +55,7 @@ def test_alignment_matches_the_full_table():
         for i in range(9):
             for j in range(12):
                 h[i + 1, j + 1] = max(0, h[i, j] + (1 if a[j] == b[i] else -1), h[i, j + 1] - 1, h[i + 1, j] - 1)
-        assert align(a, b) == h.max()
+        assert align(a, b) == h.max() <= highest_score(a, b)
 
 
 def test_leaks(spark):
@@ -80,3 +80,20 @@ def test_leaks(spark):
     kept = drop_leaks(docs, bench)
     assert kept.columns == docs.columns and kept.count() == len(rows) - len(want)
     assert find_leaks(docs, bench.where("false")).count() == find_leaks(docs.where("false"), bench).count() == 0
+
+
+def test_lone_edited_and_partial_copies(spark):
+    """Copies made up for the test: words changed all over an item, and half of an item."""
+    pick = random.Random(5)
+    some = lambda kind, n: [f"{kind}{pick.randrange(10**6)}" for _ in range(n)]
+    items = [some("a", 30), some("b", 30), some("c", 60)]
+    rows = []
+    for i, changed in enumerate([(6, 12, 18, 24), (4, 8, 12, 16, 20, 25)]):
+        copy = ["changed" if k in changed else word for k, word in enumerate(items[i])]
+        rows.append((i, " ".join(some("x", 50) + copy + some("x", 50))))
+    rows.append((2, " ".join(some("x", 50) + items[2][:30] + some("x", 50))))
+    rows.append((3, " ".join(some("x", 50) + items[2][:8] + some("x", 50))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, bench).collect()} == {(0, 0), (1, 1), (2, 2)}
+    assert [r.doc_id for r in drop_leaks(docs, bench).collect()] == [3]
