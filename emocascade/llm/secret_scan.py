@@ -24,6 +24,7 @@ class Rule(NamedTuple):
     Matches are leftmost and as long as possible. A match whose value is too short is
     dropped, but later matches of the rule still start after it. (Lengths are checked
     here because long counted repeats of several rules would multiply the states.)
+    If ``tail`` follows, it belongs to the match; texts are not searched for it.
     """
 
     kind: str
@@ -31,6 +32,7 @@ class Rule(NamedTuple):
     value: str
     least: int = 0
     any_case: bool = False
+    tail: str = ""
 
 
 #: Assigned passwords and tokens, cloud access keys, long hexadecimal strings; then tokens
@@ -46,12 +48,18 @@ BASE_RULES = (
     Rule("access", "AKIA", "[A-Z0-9]+", 16),
     Rule("hex", "", "[0-9a-f]{8,}", 24),
 )
+#: What follows the first line of a private key: all up to its last line. If that is missing,
+#: header fields and long base64 lines, and one shorter piece of base64 after them.
+KEY_BODY = (
+    r"(-{0,4}[\x00-\x2C\x2E-\xFF])*-----END ([A-Z]+ )*PRIVATE KEY-----"
+    r"|(GAP*[A-Za-z]+-[A-Za-z]+:[\x20-\x7E]*)*(GAP*BASE{32,})+(GAP+BASE+)?"
+).replace("GAP", r"[\x00-\x2A\x2C\x2E\x3A-\x3C\x3E-\x40\x5B-\x60\x7B-\xFF]").replace("BASE", "[A-Za-z0-9+/=]")
 RULES = (
     *BASE_RULES,
     Rule("host", "gh[opsur]_", "[A-Za-z0-9]+", 36),
     Rule("chat", "xox[abprs]-", "[A-Za-z0-9-]+", 10),
     Rule("signed", "eyJ", "[A-Za-z0-9_.-]+", 40),
-    Rule("key", "-----BEGIN ([A-Z]+ )*", "PRIVATE KEY-----"),
+    Rule("key", "-----BEGIN ([A-Z]+ )*", "PRIVATE KEY-----", tail=KEY_BODY),
 )
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
@@ -69,7 +77,7 @@ class Scanner:
             state.append([i for i in range(len(rules)) if accepts >> i & 1])
         self.start = states[every.start]
         self.back = [compile_patterns([(r.head + r.value, r.any_case)], backward=True) for r in rules]
-        self.whole = [compile_patterns([(r.head + r.value, r.any_case)]) for r in rules]
+        self.whole = [compile_patterns([(f"{r.head}{r.value}({r.tail})?", r.any_case)]) for r in rules]
         self.head = [compile_patterns([(r.head, r.any_case)]) for r in rules]
 
     def spans(self, data: bytes) -> list[tuple[int, int, int]]:

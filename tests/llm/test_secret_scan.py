@@ -36,6 +36,22 @@ def test_other_rules():
     assert text_secrets("-----BEGIN RSA PRIVATE KEY-----")[0] == ("key", 0, 31)
 
 
+def test_whole_private_keys(spark):
+    """The keys are random letters, made up for the test."""
+    pick = random.Random(6)
+    lines = ["".join(pick.choices("ABCxyz019+/", k=k)) for k in (64, 64, 64, 22)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C", ""]
+    keys = ["\n".join([begin, *lines, end]), "\r\n".join([begin, *fields, *lines, end]), "\\n".join([begin, *lines, end])]
+    keys += ["\n> ".join([begin, *lines, end]), "\n".join([begin, *lines]), "\n".join([begin, *fields, *lines]), begin]
+    rows = [(i, f"é before {key}\n, after it {key}") for i, key in enumerate(keys)]
+    docs = spark.createDataFrame([*rows, (99, f"{begin} starts a key")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in redact_secrets(docs).collect()}
+    assert got.pop(99) == "[SECRET] starts a key"
+    assert got == {i: "é before [SECRET]\n, after it [SECRET]" for i in range(len(keys))}, got
+    assert [s for s in text_secrets(rows[0][1]) if s[0] == "key"][0] == ("key", 9, 9 + len(keys[0]))
+
+
 def test_automaton_is_small():
     states, todo = {}, [Scanner(RULES).start]
     while todo:
