@@ -1,11 +1,12 @@
 """Quality rules for text: counts of bad signs, and perplexity under an n-gram model.
 
-The model predicts each character from the two before it, with modified Kneser-Ney
-smoothing, one model per language. Spark counts the n-grams of all documents.
-Characters fall into ``SYMBOLS`` classes (letters, digits, spaces, punctuation, and
-others by their bytes), so a language has at most ``SYMBOLS ** 3`` n-grams and the
-broadcast model stays small however long the corpus is; models of words would grow
-with it. N-grams are stored as sorted arrays of hashes with their probabilities.
+The model predicts each byte from the five before it, with modified Kneser-Ney
+smoothing, one model per language. Spark counts the n-grams of all documents and
+smooths them as tables, so the model grows with the corpus. It is dealt by hash into
+shards of bounded size, sorted arrays of n-grams with their probabilities, and the
+documents are scored with one shard after the other.
+Each occurrence is scored as if the corpus did not hold it; otherwise odd texts would
+predict themselves.
 A document fails if its perplexity lies outside its language's band, which is taken
 from how perplexity is spread over all documents.
 """
@@ -13,31 +14,28 @@ from how perplexity is spread over all documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emocascade.llm.storage import stored
 from emocascade.llm.text_arrays import SPACED_WORD, TextSlice, find_words, gram_hashes, mix, text_slices, word_hashes
 from emocascade.sources.tables import read_table
 
-SYMBOLS = 32
+#: Bytes of an n-gram; six and the language's number fit a 64-bit integer.
+ORDER = 6
+#: N-grams of the model that are broadcast at once, about.
+SHARD_GRAMS = 4_000_000
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: How far the band reaches beyond the median: so many times as far as the middle 90 percent do.
 BAND = 4.0
 
-_SYMBOL = np.full(256, 28, np.uint16)
-_SYMBOL[:33] = 26
-_SYMBOL[48:58] = 27
-_SYMBOL[65:91] = _SYMBOL[97:123] = np.arange(26)
-_SYMBOL[128:] = 29 + np.arange(128) % 3
 _MARKS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
-STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"
+STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
 def language_number(lang: F.Column) -> F.Column:
@@ -46,87 +44,137 @@ def language_number(lang: F.Column) -> F.Column:
     return F.when(code == "", 0).otherwise((F.ascii(code) - 97) * 26 + F.ascii(F.substring(code, 2, 1)) - 96).cast("int")
 
 
-def _trigrams(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-    """``(row, n-gram)`` of every three bytes that lie in one text."""
-    symbol = _SYMBOL[part.data]
-    grams = (symbol[:-2] << np.uint16(10)) | (symbol[1:-1] << np.uint16(5)) | symbol[2:]
+def _grams(part: TextSlice, language: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(row, n-gram)`` of every ``ORDER`` bytes that lie in one text; the language stands above the bytes."""
+    count = max(0, len(part.data) - ORDER + 1)
     row = np.repeat(np.arange(part.hi - part.lo), np.diff(part.offsets))
-    inside = row[:-2] == row[2:]
-    return row[:-2][inside], grams[inside]
+    grams = language[part.lo : part.hi].astype(np.int64)[row[:count]]
+    for k in range(ORDER):
+        grams <<= 8
+        grams |= part.data[k : k + count]
+    inside = row[:count] == row[len(row) - count :]
+    return row[:count][inside], grams[inside]
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """``(language, gram, n)`` over all of ``docs`` (``language, text``)."""
+    """``(gram, n)`` over all of ``docs`` (``language, text``)."""
+
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        grams, n = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(grams, kind="stable")
+        grams = grams[order]
+        first = np.flatnonzero(np.diff(grams, prepend=-1))
+        return grams[first], np.add.reduceat(n[order], first) if len(first) else n
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables: dict[int, np.ndarray] = {}
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
-            languages = batch.column("language").to_numpy()
+            language = batch.column("language").to_numpy()
             for part in text_slices(batch.column("text")):
-                row, grams = _trigrams(part)
-                of = languages[part.lo : part.hi][row]
-                for language in np.unique(of).tolist():
-                    table = tables.setdefault(language, np.zeros(SYMBOLS**3, np.int64))
-                    table += np.bincount(grams[of == language], minlength=SYMBOLS**3)
-        for language, table in tables.items():
-            used = np.flatnonzero(table)
-            columns = [np.full(len(used), language, np.int32), used.astype(np.int32), table[used]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["language", "gram", "n"])
-
-    counts = docs.select("language", "text").mapInArrow(count, "language int, gram int, n long")
-    return counts.groupBy("language", "gram").agg(F.sum("n").alias("n"))
-
-
-class LanguageModel(NamedTuple):
-    """Sorted n-gram hashes with their log probabilities, and those of pairs for n-grams never seen."""
-
-    grams: np.ndarray
-    log_p: np.ndarray
-    unseen: np.ndarray
-
-    def score(self, grams: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
-        return np.where(self.grams[at] == grams, self.log_p[at], self.unseen[grams])
+                parts.append(np.unique(_grams(part, language)[1], return_counts=True))
+                if sum(len(grams) for grams, _ in parts) > SHARD_GRAMS:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged(parts)], names=["gram", "n"])
+                    parts = []
+        if parts:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged(parts)], names=["gram", "n"])
 
+    counts = docs.select("language", "text").mapInArrow(count, "gram long, n long")
+    return counts.groupBy("gram").agg(F.sum("n").alias("n"))
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """What to take off counts of 1, 2, and 3 or more, from how many n-grams occur 1 to 4 times."""
-    n1, n2, n3, n4 = (max(1, int(np.count_nonzero(counts == k))) for k in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.05, 0.05, 0.05], [0, 1, 2, 3])
 
+def _suffix(size: int) -> F.Column:
+    """The last ``size`` bytes of an n-gram, with its language."""
+    return F.col("gram").bitwiseAND(F.lit(1023 << 8 * ORDER | (1 << 8 * size) - 1))
 
-def _smoothed(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Probabilities along the last axis: discounted counts, and the rest shared out by ``lower``."""
-    off = _discounts(counts)[np.minimum(counts, 3)]
-    total = counts.sum(axis=-1, keepdims=True)
-    some = np.maximum(total, 1)
-    return np.where(total > 0, (counts - off) / some + off.sum(axis=-1, keepdims=True) / some * lower, lower)
 
+def _discounts(counts: DataFrame) -> DataFrame:
+    """``(language, off)``: what to take off counts of 0, 1, 2, and 3 or more, from how many n-grams occur 1 to 4 times."""
+    times = [F.greatest(F.lit(1), F.count_if(F.col("n") == k)) for k in (1, 2, 3, 4)]
+    found = counts.groupBy(F.shiftright("gram", 8 * ORDER).alias("language")).agg(*(t.alias(f"n{k}") for k, t in enumerate(times, 1)))
+    y = F.expr("n1 / (n1 + 2 * n2)")
+    off = [k - (k + 1) * y * F.col(f"n{k + 1}") / F.col(f"n{k}") for k in (1, 2, 3)]
+    return found.select("language", F.array(F.lit(0.0), *(F.greatest(F.lit(0.05), F.least(F.lit(float(k)), x)) for k, x in enumerate(off, 1))).alias("off"))
 
-def kneser_ney(grams: np.ndarray, n: np.ndarray) -> LanguageModel:
-    """Modified Kneser-Ney from trigram counts; shorter n-grams count the contexts they follow."""
-    counts = np.zeros(SYMBOLS**3, np.int64)
-    counts[grams] = n
-    counts = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
-    pairs = np.count_nonzero(counts, axis=0)
-    singles = np.count_nonzero(pairs, axis=0)
-    p = _smoothed(counts, _smoothed(pairs, _smoothed(singles, np.full(SYMBOLS, 1 / SYMBOLS)))).ravel()
-    log_p = np.log(p).astype(np.float32)
-    order = np.sort(grams)
-    return LanguageModel(order, log_p[order], log_p)
 
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """``(gram, p, p_without)`` from ``(gram, n)``: the last byte's probability after the others.
 
-def fit_models(docs: DataFrame) -> dict[int, LanguageModel]:
-    """A model for each language of ``docs`` (``lang, text``)."""
-    counts = count_ngrams(docs.select(language_number(F.col("lang")).alias("language"), "text")).toPandas()
-    return {int(k): kneser_ney(g["gram"].to_numpy(), g["n"].to_numpy()) for k, g in counts.groupby("language")}
-
-
-def text_statistics(text: pa.Array, language: np.ndarray, models: dict[int, LanguageModel]) -> dict[str, np.ndarray]:
+    ``p_without`` is what it would be if the n-gram occurred once less. Shorter n-grams
+    count the different bytes before them.
+    """
+    levels = [counts]
+    for size in range(ORDER - 1, 0, -1):
+        levels.append(stored(levels[-1].groupBy(_suffix(size).alias("gram")).agg(F.count(F.lit(1)).alias("n"))))
+    # The rows of one window are the bytes that follow one context, 256 at most.
+    context = Window.partitionBy(F.shiftright("gram", 8))
+    lower = None
+    for size, level in enumerate(reversed(levels), 1):
+        off = lambda n: F.col("off")[F.least(n, F.lit(3)).cast("int")]
+        rows = (
+            level.withColumn("language", F.shiftright("gram", 8 * ORDER))
+            .join(F.broadcast(_discounts(level)), "language")
+            .select("gram", "n", off(F.col("n")).alias("less"), off(F.col("n") - 1).alias("less_without"))
+            .withColumns({"total": F.sum("n").over(context), "rest": F.sum("less").over(context)})
+        )
+        if lower is None:
+            rows = rows.withColumns({"low": F.lit(1 / 256), "low_without": F.lit(1 / 256)})
+        else:
+            rows = rows.withColumn("suffix", _suffix(size - 1)).join(
+                lower.select(F.col("gram").alias("suffix"), F.col("p").alias("low"), F.col("p_without").alias("low_without")), "suffix"
+            )
+        rows = rows.withColumn("low_without", F.when(F.col("n") == 1, F.col("low_without")).otherwise(F.col("low")))
+        without = F.expr("(n - 1 - less_without + (rest - less + less_without) * low_without) / (total - 1)")
+        lower = stored(
+            rows.select(
+                "gram",
+                F.expr("(n - less + rest * low) / total").alias("p"),
+                F.when(F.col("total") > 1, without).otherwise(F.col("low_without")).alias("p_without"),
+            )
+        )
+    return lower
+
+
+def log_perplexity(docs: DataFrame) -> DataFrame:
+    """``(row_key, log_perplexity)`` for each different row of ``docs`` (``row_key, language, text``)."""
+    counts = stored(count_ngrams(docs))
+    model = kneser_ney(counts)
+    n_shards = max(1, -(-counts.count() // SHARD_GRAMS))
+    scored = None
+    for shard in range(n_shards):
+        own = model.where(F.pmod(F.xxhash64("gram"), F.lit(n_shards)) == shard)
+        table = own.select("gram", F.log("p_without").cast("float").alias("log_p")).toArrow().sort_by("gram")
+        arrays = docs.sparkSession.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("gram", "log_p")))
+        part = stored(docs.select("row_key", _shard_scores(arrays)("text", "language").alias("score")))
+        arrays.unpersist()
+        scored = part if scored is None else scored.union(part)
+    # Repeated rows have equal scores, one for each shard.
+    return scored.groupBy("row_key").agg((-F.sum("score") * n_shards / F.count(F.lit(1))).alias("log_perplexity"))
+
+
+def _shard_scores(arrays):
+    """A function of text and language: the part of the mean log probability that one shard's n-grams give."""
+
+    @F.arrow_udf("double")
+    def score(text: pa.Array, language: pa.Array) -> pa.Array:
+        known, log_p = arrays.value
+        out, numbers = np.zeros(len(text)), language.to_numpy()
+        for part in text_slices(text):
+            row, grams = _grams(part, numbers)
+            if len(known) and len(grams):
+                found, which = np.unique(grams, return_inverse=True)
+                at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                values = np.where(known[at] == found, log_p[at], 0)[which]
+                n_rows = part.hi - part.lo
+                out[part.lo : part.hi] = np.bincount(row, values, n_rows) / np.maximum(np.bincount(row, minlength=n_rows), 1)
+        return pa.array(out)
+
+    return score
+
+
+def text_statistics(text: pa.Array) -> dict[str, np.ndarray]:
     """The columns of ``STATISTICS`` for each text."""
     names = [field.split()[0] for field in STATISTICS.split(", ")]
-    out = {name: np.zeros(len(text), float if name == "log_perplexity" else np.int64) for name in names}
+    out = {name: np.zeros(len(text), np.int64) for name in names}
     for part in text_slices(text):
         rows, n_rows = slice(part.lo, part.hi), part.hi - part.lo
         words = find_words(part, SPACED_WORD)
@@ -153,33 +201,27 @@ def text_statistics(text: pa.Array, language: np.ndarray, models: dict[int, Lang
             if len(lines) > 1:
                 full = [line for line in lines if line.strip(b" \t\n\v\f\r")]
                 out["n_dup_lines"][part.lo + i] = len(full) - len(set(full))
-
-        row, grams = _trigrams(part)
-        scores = np.zeros(len(grams))
-        of = language[rows][row]
-        for k in np.unique(of).tolist():
-            scores[of == k] = models[k].score(grams[of == k])
-        out["log_perplexity"][rows] = -np.bincount(row, scores, n_rows) / np.maximum(np.bincount(row, minlength=n_rows), 1)
     return out
 
 
 def apply_rules(docs: DataFrame) -> DataFrame:
-    """``(doc_id, ...STATISTICS, base_failed, kept)`` for every row of ``docs`` (``doc_id, text, lang``).
+    """``(doc_id, ...STATISTICS, log_perplexity, base_failed, kept)`` for every row of ``docs`` (``doc_id, text, lang``).
 
     ``base_failed``: under ``MIN_WORDS`` words, or over ``MAX_REPEATED_PERCENT`` percent of
     the words in repeated windows of three. ``kept``: neither that nor outside the band of
     perplexity. NULL and empty texts have counts of 0 and fail. Rows without a known
     language share a model. Repeated rows have equal results. Other columns are not used.
     """
-    models = docs.sparkSession.sparkContext.broadcast(fit_models(docs))
 
     @F.arrow_udf(f"struct<{STATISTICS}>")
-    def measure(text: pa.Array, language: pa.Array) -> pa.Array:
-        found = text_statistics(text, language.to_numpy(), models.value)
+    def measure(text: pa.Array) -> pa.Array:
+        found = text_statistics(text)
         return pa.StructArray.from_arrays([pa.array(v) for v in found.values()], names=list(found))
 
-    language = language_number(F.col("lang"))
-    measured = stored(docs.select("doc_id", language.alias("language"), measure("text", language).alias("m")).select("doc_id", "language", "m.*"))
+    keyed = docs.select("doc_id", "text", language_number(F.col("lang")).alias("language"))
+    keyed = keyed.withColumn("row_key", F.xxhash64("doc_id", "text", "language"))
+    statistics = keyed.select("doc_id", "language", "row_key", measure("text").alias("m")).select("doc_id", "language", "row_key", "m.*")
+    measured = stored(statistics.join(log_perplexity(keyed), "row_key").drop("row_key"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     spread = (
         measured.where(~base_failed)

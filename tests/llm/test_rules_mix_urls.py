@@ -9,7 +9,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from emocascade.llm.perplexity_rules import SYMBOLS, apply_rules, kneser_ney
+from emocascade.llm import perplexity_rules
+from emocascade.llm.perplexity_rules import ORDER, apply_rules, count_ngrams, kneser_ney
 from emocascade.llm.source_mixing import balance, mix_sources, source_targets, take_mix
 from emocascade.llm.url_filter import Rule, judge_urls
 
@@ -44,12 +45,68 @@ def test_rules(spark):
     assert apply_rules(docs.where("false")).count() == 0
 
 
-def test_model_is_a_distribution():
-    random_ = np.random.default_rng(0)
-    grams, n = np.unique(random_.zipf(1.3, 20_000) % SYMBOLS**3, return_counts=True)
-    model = kneser_ney(grams, n)
-    p = np.exp(model.score(np.arange(SYMBOLS**3))).reshape(-1, SYMBOLS).sum(axis=1)
-    assert np.allclose(p, 1, atol=1e-4)
+def slow_model(counts):
+    """Probabilities of any byte after any context, by the textbook."""
+    levels = [counts]
+    while len(levels) < ORDER:
+        levels.append(Counter(gram[1:] for gram in levels[-1]))
+    offs = []
+    for level in levels:
+        n1, n2, n3, n4 = (max(1, sum(n == k for n in level.values())) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        offs.append([0, *np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.05, [1, 2, 3])])
+
+    def p(gram, depth=0):
+        if not gram:
+            return 1 / 256
+        after = {g: n for g, n in levels[depth].items() if g[:-1] == gram[:-1]}
+        low, total = p(gram[1:], depth + 1), sum(after.values())
+        if not total:
+            return low
+        off = lambda n: offs[depth][min(n, 3)]
+        n = after.get(gram, 0)
+        return (n - off(n) + sum(map(off, after.values())) * low) / total
+
+    return p
+
+
+def test_model_is_a_distribution(spark):
+    pick = random.Random(0)
+    texts = ["".join(pick.choices("aab é", k=40)) for _ in range(12)]
+    docs = spark.createDataFrame([(t, 5) for t in texts], "text string, language int")
+    counts = Counter(t[i : i + ORDER] for t in map(str.encode, texts) for i in range(len(t) - ORDER + 1))
+    model = {r.gram: r for r in kneser_ney(count_ngrams(docs)).collect()}
+    p = slow_model(counts)
+    assert set(model) == {5 << 8 * ORDER | int.from_bytes(g) for g in counts}
+    for gram in counts:
+        assert model[5 << 8 * ORDER | int.from_bytes(gram)].p == pytest.approx(p(gram))
+    for context in (b"aabaa", b"zzzzz"):
+        assert sum(p(context + bytes([b])) for b in range(256)) == pytest.approx(1)
+
+
+def test_senseless_words_stand_out(spark):
+    """Texts made up for the test: the letters of normal words, shuffled, in two scripts."""
+    pick = random.Random(3)
+    rows = []
+    for lang, letters in (("en", "abcdefghijklmnoprstuvwy"), ("ru", "абвгдежзиклмнопрстуфхыя")):
+        words = ["".join(pick.choices(letters, k=pick.randint(3, 9))) for _ in range(150)]
+        for i in range(120):
+            text = " ".join(pick.choices(words, k=120))
+            if i == 0:
+                text = " ".join("".join(pick.sample(w, len(w))) for w in text.split())
+            rows.append((f"{lang}{i}", text, lang))
+    docs = spark.createDataFrame(rows, "doc_id string, text string, lang string")
+    got = {r.doc_id: r for r in apply_rules(docs).collect()}
+    assert {i for i, r in got.items() if not r.kept and not r.base_failed} == {"en0", "ru0"}
+
+
+def test_shards_add_up(spark, monkeypatch):
+    """If every n-gram has a probability of 1/2, so has every text, also in several shards and for repeated rows."""
+    monkeypatch.setattr(perplexity_rules, "SHARD_GRAMS", 30)
+    monkeypatch.setattr(perplexity_rules, "kneser_ney", lambda counts: counts.selectExpr("gram", "0.5D AS p_without"))
+    rows = [(1, 5, "some words in a row, and some more of them"), (2, 6, "others are elsewhere, in another text")]
+    got = perplexity_rules.log_perplexity(spark.createDataFrame([*rows, rows[0]], "row_key long, language int, text string"))
+    assert {r.row_key: r.log_perplexity for r in got.collect()} == pytest.approx({1: np.log(2), 2: np.log(2)})
 
 
 def test_targets():
