@@ -5,6 +5,7 @@ places where licence templates have it. A copied template shows as many hits wit
 the same offset between document and template, one diagonal. Hits are counted by
 diagonal, neighbouring diagonals (words put in or left out) are merged, and a span
 is accepted if enough of its template is there. Short phrases must match in full.
+Where notices of different licences overlap, the one with the highest share counts.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ PHRASES = (
 TEMPLATES = (
     *PHRASES,
     Template("gpl", "licensed under the gnu general public license version"),
+    Template("lgpl", "licensed under the gnu lesser general public license version"),
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -146,6 +148,15 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES)
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("first", "last", "label", "exact", "share"))).alias("spans"))
     )
+
+    def outdone(span: F.Column) -> F.Column:
+        def better(other: F.Column) -> F.Column:
+            overlap = (other["first"] <= span["last"]) & (other["last"] >= span["first"])
+            return overlap & ~other["exact"] & (other["label"] != span["label"]) & (other["share"] > span["share"])
+
+        return ~span["exact"] & F.exists("spans", better)
+
+    spans = spans.withColumn("spans", F.filter("spans", lambda span: ~outdone(span)))
     return scanned.join(spans, "row", "left").select("doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))
 
 

@@ -47,6 +47,13 @@ def test_edited_license_text(spark):
     assert scan_licenses(docs.where("false")).count() == 0
 
 
+def test_overlapping_licences(spark):
+    notice = "It is licensed under the GNU {}General Public License version 3."
+    rows = [(1, notice.format("")), (2, notice.format("Lesser ")), (3, notice.format("") + " Other parts: " + notice.format("Lesser "))]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: [s.label for s in r.spans] for r in got} == {1: ["gpl"], 2: ["lgpl"], 3: ["gpl", "lgpl"]}
+
+
 def test_alignment_matches_the_full_table():
     random_ = np.random.default_rng(3)
     for _ in range(100):
