@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emocascade.llm.storage import stored
-from emocascade.llm.text_arrays import RollingHash, TextSlice, signed, text_slices, windows_in_rows
+from emocascade.llm.text_arrays import SLICE_BYTES, RollingHash, TextSlice, signed, text_slices, windows_in_rows
 
 #: Maps a slice of text to one 64-bit value per unit, and the units' bounds by row.
 Units = Callable[[TextSlice], tuple[np.ndarray, np.ndarray]]
@@ -83,13 +83,13 @@ def seed_runs(values: np.ndarray, bounds: np.ndarray, length: int, seed: int) ->
     return Runs(row, first - bounds[row], last - bounds[row], seeds[place], rolling.ranges(first, last + length))
 
 
-def find_runs(texts: DataFrame, units: Units, length: int, seed: int) -> DataFrame:
+def find_runs(texts: DataFrame, units: Units, length: int, seed: int, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """One row for each run of windows of ``texts`` (``_text_key, text``)."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(TEXT_KEY).to_numpy()
-            for part in text_slices(batch.column("text")):
+            for part in text_slices(batch.column("text"), slice_bytes):
                 found = seed_runs(*units(part), length, seed)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -127,9 +127,9 @@ def settle(rows: DataFrame, group: str, content: list[str]) -> Settled:
     return Settled(whole.select(TEXT_KEY, "first", "last"), mixed)
 
 
-def repeated_runs(texts: DataFrame, units: Units, length: int, seed: int) -> Settled:
+def repeated_runs(texts: DataFrame, units: Units, length: int, seed: int, slice_bytes: int = SLICE_BYTES) -> Settled:
     """Runs that are repeated in full, and one of each content where repeats begin or end."""
-    runs = find_runs(texts, units, length, seed)
+    runs = find_runs(texts, units, length, seed, slice_bytes)
     again = runs.groupBy("seed").agg(F.count(F.lit(1)).alias("runs")).where("runs > 1").select("seed")
     return settle(stored(runs.join(again, "seed", "left_semi").withColumn("n", F.lit(1))), "seed", ["content"])
 

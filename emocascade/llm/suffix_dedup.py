@@ -42,6 +42,8 @@ from emocascade.sources.tables import read_table
 LENGTH_BYTES = 400
 TRIGGER_BYTES = 24
 BLOCK = 16
+#: Every byte is a unit with several 64-bit values, so texts are taken in smaller slices than for words.
+SLICE_BYTES = 1 << 18
 
 
 def _bytes(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +62,7 @@ def _suffix_blocks(texts: DataFrame, phrases: DataFrame, length: int, trigger: i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(TEXT_KEY).to_numpy()
-            for part in text_slices(batch.column("text")):
+            for part in text_slices(batch.column("text"), SLICE_BYTES):
                 row, run = runs_of_slice(batch.column("runs"), part)
                 values, bounds = _bytes(part)
                 rolling = RollingHash(values)
@@ -135,7 +137,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH_BYTES, trigger
     """
     docs = with_text_key(docs.select("doc_id", "text"))
     texts = docs.select(TEXT_KEY, "text")
-    phrases = repeated_runs(texts, _bytes, length, trigger)
+    phrases = repeated_runs(texts, _bytes, length, trigger, SLICE_BYTES)
     blocks = settle(stored(_suffix_blocks(texts, phrases.mixed, length, trigger)), "core", ["before", "after"])
     suffixes = settle(stored(_suffixes(blocks.mixed)), "core", ["rest"])
     spans = phrases.whole.union(blocks.whole).union(suffixes.whole)
