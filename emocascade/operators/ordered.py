@@ -3,7 +3,7 @@
 A window ``partitionBy(label).orderBy(doc_id)`` sends all of a label's rows
 to one task, and the most common label can hold most of the table. A prefix or
 suffix of a group only needs the key at which it ends, though, and counts per
-slot of the key range find that without ordering the group.
+ever smaller slot of the key range find that without ordering the group.
 """
 
 from __future__ import annotations
@@ -23,26 +23,33 @@ def keys_at(rows: DataFrame, by: Sequence[str], key: str, positions: DataFrame,
     """``(by..., at, key)``: the ``key`` of row number ``at`` of each group, in ascending order.
 
     ``positions`` is ``(by..., at)`` with 1-based row numbers; those past the end of
-    a group give no row. Keys are integers and may repeat. Rows are counted per
-    group and slot of the key range first, and only the slots that hold a wanted
-    position are looked into, so no task orders a whole group. ``few_groups`` says
-    that the groups are a bounded set of labels: their slots are then broadcast, and the
-    result is checkpointed, so that filters by it do not repeat the search.
+    a group give no row. Keys are integers and may repeat. Rows are counted per group
+    and slot of the key range, then per smaller slot within those that hold a wanted
+    position, until a slot is one key. Tasks only count, so it does not matter how the keys
+    lie: one far-off key costs another pass, not a crowded slot. ``few_groups`` says
+    that the groups are a bounded set of labels: their slots are then broadcast, and each
+    pass is checkpointed, so that filters by the result do not repeat the search.
     """
     lo, hi = rows.agg(F.min(key), F.max(key)).first()
-    width = ((hi or 0) - (lo or 0)) // KEY_SLOTS + 1
-    slotted = rows.select(*by, key, F.expr(f"(`{key}` - {lo or 0}L) div {width}L").alias("_slot"))
-    slots = slotted.groupBy(*by, "_slot").agg(F.count(F.lit(1)).alias("_n"))
-    before = F.sum("_n").over(Window.partitionBy(*by).orderBy("_slot")) - F.col("_n")
-    wanted = slots.withColumn("_before", before).join(F.broadcast(positions) if few_groups else positions, list(by))
-    wanted = wanted.where((F.col("_before") < F.col("at")) & (F.col("at") <= F.col("_before") + F.col("_n"))).drop("_n")
-    inside = slotted.join(F.broadcast(wanted) if few_groups else wanted, [*by, "_slot"])
-    keys = inside.groupBy(*by, "at", "_before", key).agg(F.count(F.lit(1)).alias("_n"))
-    last = F.col("_before") + F.sum("_n").over(Window.partitionBy(*by, "at").orderBy(key))
-    keys = keys.withColumn("_last", last)
-    found = keys.where((F.col("_last") - F.col("_n") < F.col("at")) & (F.col("at") <= F.col("_last")))
-    found = found.select(*by, "at", key)
-    return cut_lineage(found) if few_groups else found
+    lo, width = lo or 0, (hi or 0) - (lo or 0) + 1
+    side = F.broadcast if few_groups else (lambda df: df)
+    before = F.sum("_n").over(Window.partitionBy(*by).orderBy("_from")) - F.col("_n")
+    found = None
+    while width > 1 or found is None:
+        size, width = width, -(-width // KEY_SLOTS)
+        if found is None:
+            slot = F.expr(f"{lo}L + (`{key}` - {lo}L) div {width}L * {width}L").alias("_from")
+            slots = rows.groupBy(*by, slot).agg(F.count(F.lit(1)).alias("_n")).withColumn("_before", before)
+            slots = slots.join(side(positions), list(by))
+        else:
+            near = rows.join(side(found), list(by)).where(f"`{key}` BETWEEN _from AND _from + {size - 1}L")
+            slot = F.expr(f"_from + (`{key}` - _from) div {width}L * {width}L").alias("_slot")
+            slots = near.groupBy(*by, "at", "_before", slot).agg(F.count(F.lit(1)).alias("_n"))
+            inside = F.sum("_n").over(Window.partitionBy(*by, "at").orderBy("_slot")) - F.col("_n")
+            slots = slots.withColumn("_before", F.col("_before") + inside).withColumnRenamed("_slot", "_from")
+        found = slots.where("_before < at AND at <= _before + _n").select(*by, "at", "_from", "_before")
+        found = cut_lineage(found) if few_groups else found
+    return found.select(*by, "at", F.col("_from").alias(key))
 
 
 def dense_index(df: DataFrame, col: str, id_col: str) -> DataFrame:

@@ -49,22 +49,22 @@ def prompt_stream(spark: SparkSession, tables_dir: str, name: str = "prompts") -
 def frozen_model(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[Vectorizer, ScoringSpec, DataFrame, str]:
     """The model that scores all prompts of ``out_dir``, also after a restart.
 
-    The first start copies the model's tables and fits its terms to the corpus, the
-    terms last. Later starts read what is there, whatever has changed since.
+    The first start copies the model's tables and fits its terms to the corpus; a marker
+    follows once all is written. Later starts read what is there, whatever has changed since.
     Returns the folder of the copied tables last.
     """
     frozen = f"{out_dir}/frozen"
     try:
-        terms = spark.read.parquet(f"{frozen}/terms")
+        spark.read.parquet(f"{frozen}/complete")
     except AnalysisException as err:
         if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         for name in ("model_weights", "model_heads", "head_weights"):
             read_table(spark, tables_dir, name).write.mode("overwrite").parquet(f"{frozen}/{name}.parquet")
         specs = [scored(saved_model(spark, frozen, NEW_VERSION))]
-        fitted = model_terms(model_vectorizer(spark, tables_dir, specs), specs)
-        fitted.coalesce(1).write.mode("overwrite").parquet(f"{frozen}/terms")
-        terms = spark.read.parquet(f"{frozen}/terms")
+        model_terms(model_vectorizer(spark, tables_dir, specs), specs).write.mode("overwrite").parquet(f"{frozen}/terms")
+        spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{frozen}/complete")
+    terms = spark.read.parquet(f"{frozen}/terms")
     # Scoring with given terms needs only the vectorizer's way of making n-grams.
     vec = Vectorizer(idf=terms.select("term", "idf"), n_docs=0, ngram_mode="shifted")
     terms = term_side(terms, terms, len(terms.columns) - 1)

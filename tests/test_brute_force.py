@@ -7,7 +7,7 @@ rows, which is only possible because those tables are small.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -17,7 +17,7 @@ from hypothesis import strategies as st
 
 from emocascade.functions.labels import EMOJI, SCORED_EMOTIONS, TRAINED_LABELS
 from emocascade.operators import features as fe
-from emocascade.plans import labels, training
+from emocascade.plans import evaluation, labels, training
 from emocascade.plans.featurize import tfidf_corpus
 from tests.compare import close
 
@@ -46,73 +46,92 @@ def test_terms_match_a_python_tokenizer(spark, texts):
         assert got[i] == py_terms(t), t
 
 
-def test_short_stage1_run_matches_python(spark, small_dir):
+def short_run(spark, tables_dir) -> tuple[dict, dict]:
+    """Weights after three epochs, and ``(train, validation)`` losses at each of them."""
     x = defaultdict(dict)
-    for r in tfidf_corpus(spark, small_dir).collect():
+    for r in tfidf_corpus(spark, tables_dir).collect():
         x[r["doc_id"]][r["term"]] = r["x"]
-    rows = labels.split_rows(spark, small_dir).collect()
-    n = spark.read.parquet(f"{small_dir}/annotations.parquet").count()
-    train = defaultdict(list)
-    for r in rows:
-        if r["split"] == "train":
-            train[r["label"]].append((r["doc_id"], r["y"]))
-    expected = {}
+    n = spark.read.parquet(f"{tables_dir}/annotations.parquet").count()
+    rows = defaultdict(list)
+    for r in labels.split_rows(spark, tables_dir).collect():
+        rows[r["label"], r["split"]].append((r["doc_id"], r["y"]))
+
+    def probability(w, doc):
+        return 1 / (1 + math.exp(-max(min(sum(v * w.get(t, 0.0) for t, v in x[doc].items()), 709), -709)))
+
+    def loss(w, part):
+        clipped = [(min(max(probability(w, doc), 1e-7), 1 - 1e-7), y) for doc, y in part]
+        return -sum(math.log(p if y else 1 - p) for p, y in clipped) / len(part) if part else None
+
+    weights, losses = {}, {}
     for label in TRAINED_LABELS:
-        w = defaultdict(float)
-        for _ in range(3):
+        w, train = defaultdict(float), rows[label, "train"]
+        for epoch in range(3):
+            before = loss(w, train)
             grad = defaultdict(float)
-            for doc, y in train[label]:
-                z = sum(v * w[t] for t, v in x[doc].items())
-                p = 1 / (1 + math.exp(-max(min(z, 709), -709)))
-                e = (p - y) / (p * (1 - p) + 1e-7)
+            for doc, y in train:
+                p = probability(w, doc)
                 for t, v in x[doc].items():
-                    grad[t] += v * e
+                    grad[t] += v * (p - y) / (p * (1 - p) + 1e-7)
             for t, g in grad.items():
                 w[t] -= 0.01 * g / n
-        for t, v in w.items():
-            expected[(label, t)] = v
+            losses[label, epoch] = before, loss(w, rows[label, "validation"])
+        weights |= {(label, t): v for t, v in w.items()}
+    return weights, losses
+
+
+def test_short_stage1_run_matches_python(spark, small_dir):
+    weights, losses = short_run(spark, small_dir)
     got = {(r["label"], r["term"]): r["weight"] for r in training.train_emotion_k_epochs(spark, small_dir).collect()}
-    assert got.keys() == expected.keys()
-    assert all(close(got[k], expected[k], 1e-7, 1e-13) for k in got)
+    assert got.keys() == weights.keys()
+    assert all(close(got[k], weights[k], 1e-7, 1e-13) for k in got)
+    hist = {(r["label"], r["epoch"]): tuple(r)[2:] for r in training.loss_history(spark, small_dir).collect()}
+    assert hist.keys() == losses.keys()
+    assert all(close(a, b) for k in hist for a, b in zip(hist[k], losses[k]))
 
 
-def test_short_stage2_run_matches_numpy(spark, small_dir):
-    rows = labels.gold_stage_rows(spark, small_dir)
+def stage2_arrays(rows):
+    """``(ids, X, Y, train)`` of stage-2 rows; ``train`` marks each emoji's training rows."""
     splits = {(r["emoji"], r["doc_id"]): r["split"] for r in labels.stage_splits(rows).collect()}
-    data = sorted((r["doc_id"], r["x"], r["y"]) for r in rows.collect())
-    ids = [d for d, _, _ in data]
-    X = np.array([x for _, x, _ in data])
-    Y = np.array([y for _, _, y in data], dtype=float)
+    ids, xs, ys = zip(*sorted((r["doc_id"], r["x"], r["y"]) for r in rows.collect()))
+    train = {e: np.array([splits[e, d] == "train" for d in ids]) for e in EMOJI}
+    return ids, np.array(xs), np.array(ys, dtype=float), train
+
+
+def short_head(rows) -> dict:
+    _, X, Y, train = stage2_arrays(rows)
     expected = {}
     for j, emoji in enumerate(EMOJI):
-        mask = np.array([splits[(emoji, d)] == "train" for d in ids])
-        xt, yt = X[mask], Y[mask, j]
+        xt, yt = X[train[emoji]], Y[train[emoji], j]
         w, b = np.zeros(len(SCORED_EMOTIONS)), 0.0
         for _ in range(3):
             p = 1 / (1 + np.exp(-(xt @ w + b)))
             e = (p - yt) / (p * (1 - p))
             w = w - 1e-5 * (xt.T @ e) / len(yt)
             b = b - 1e-6 * e.mean()
-        for i, name in enumerate(SCORED_EMOTIONS):
-            expected[(emoji, name)] = w[i]
-        expected[(emoji, "bias")] = b
-    got = {(r["emoji"], r["parameter"]): r["value"] for r in training.train_dense_head(spark, small_dir).collect()}
-    assert got.keys() == expected.keys()
-    assert all(close(got[k], expected[k], 1e-9, 1e-15) for k in got)
+        expected |= {(emoji, name): w[i] for i, name in enumerate(SCORED_EMOTIONS)} | {(emoji, "bias"): b}
+    return expected
 
 
-def test_loss_history_matches_python(spark, small_dir):
-    hist = {(r["label"], r["epoch"]): (r["train_bce"], r["val_bce"])
-            for r in training.loss_history(spark, small_dir).collect()}
-    assert len(hist) == 3 * len(TRAINED_LABELS)
-    # From zero weights every p is 0.5, so the first train loss is ln 2.
-    assert all(v[0] == pytest.approx(math.log(2)) for (lbl, ep), v in hist.items() if ep == 0 and v[0] is not None)
+@pytest.mark.parametrize(
+    ("job", "inputs"),
+    [(training.train_dense_head, labels.gold_stage_rows), (training.train_head_on_predictions, training.predicted_stage_rows)],
+)
+def test_short_stage2_run_matches_numpy(spark, small_dir, job, inputs):
+    expected = short_head(inputs(spark, small_dir))
+    got = {(r["emoji"], r["parameter"]): r["value"] for r in job(spark, small_dir).collect()}
+    assert got.keys() == expected.keys()
+    assert all(close(got[k], expected[k], 1e-9, 1e-15) for k in got)
 
 
-def test_mean_bce_counts_match_the_holdout(spark, small_dir):
-    losses = {(r["emoji"], r["split"]): r["n"] for r in
-              __import__("emocascade.plans.evaluation", fromlist=["mean_bce"]).mean_bce(spark, small_dir).collect()}
-    rows = labels.gold_stage_rows(spark, small_dir)
-    counts = Counter((r["emoji"], r["split"]) for r in labels.stage_splits(rows).collect())
-    assert all(losses[k] == counts.get(k, 0) for k in losses)
-    assert len(losses) == 2 * len(EMOJI)
+def test_mean_bce_matches_numpy(spark, small_dir):
+    _, X, Y, train = stage2_arrays(labels.gold_stage_rows(spark, small_dir))
+    sheet = {r["emotion"]: r for r in spark.read.parquet(f"{small_dir}/head_weights.parquet").collect()}
+    got = {(r["emoji"], r["split"]): (r["n"], r["bce"]) for r in evaluation.mean_bce(spark, small_dir).collect()}
+    assert len(got) == 2 * len(EMOJI)
+    for j, emoji in enumerate(EMOJI):
+        p = 1 / (1 + np.exp(-(X @ np.array([sheet[e][emoji] for e in SCORED_EMOTIONS]) + sheet["bias"][emoji])))
+        loss = -(Y[:, j] * np.log(p) + (1 - Y[:, j]) * np.log(1 - p))
+        for split, rows in (("train", train[emoji]), ("validation", ~train[emoji])):
+            n, bce = got[emoji, split]
+            assert n == rows.sum() and (close(bce, loss[rows].mean()) if n else bce is None)

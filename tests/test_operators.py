@@ -108,6 +108,8 @@ def prefix_ids(t):
 @pytest.mark.parametrize("spread", [1, 10**12])
 def test_keys_are_found_by_position(spark, spread):
     rows = [("a" if i % 3 else "b", (i * i % 97 - 40) * spread) for i in range(200)]
+    # One key lies far off all others.
+    rows.append(("a", 10**17))
     groups = {g: sorted(k for h, k in rows if h == g) for g in "ab"}
     places = [("a", 1), ("a", 60), ("a", len(groups["a"])), ("b", 7), ("b", len(groups["b"]) + 1), ("none", 1)]
     t, at = spark.createDataFrame(rows, "g string, k bigint"), spark.createDataFrame(places, "g string, at bigint")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from emocascade.operators import training as tr
 from emocascade.operators.solver import fit_per_label
 from emocascade.plans import featurize, training
 from emocascade.sources import artifacts
@@ -33,6 +34,16 @@ def test_a_stopped_run_resumes_to_the_unbroken_result(spark, small_dir, work_dir
     assert both.where("abs(weight - other) > 1e-9").count() == 0
 
 
+def test_a_lost_log_line_comes_back(spark, small_dir, work_dir):
+    """A label has stopped in the last snapshot, and the run ended before it wrote the log."""
+    run = lambda: training.train_one_vs_rest(spark, small_dir, max_epochs=1, check_every=1, out_dir=work_dir)
+    weights = run().select("label", "term", "weight")
+    state = {"joy": tr.LabelState(epochs=1, stopped=True, last_val_bce=0.5, last_train_bce=0.25), "anger": tr.LabelState(epochs=1)}
+    artifacts.save_snapshot(weights, training.state_table(spark, state), f"{work_dir}/snapshot", 2)
+    run()
+    assert [tuple(r) for r in spark.read.parquet(f"{work_dir}/log").collect()] == [("joy", 0, 0.25, 0.5)]
+
+
 def test_a_restarted_stream_keeps_its_model(spark, small_dir, odd_dir, work_dir):
     first = scorer.frozen_model(spark, small_dir, work_dir)[2]
     again = scorer.frozen_model(spark, odd_dir, work_dir)[2]
