@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emocascade.llm.gram_filter import filter_table, passes
-from emocascade.llm.storage import stored
+from emocascade.llm.storage import free_name, stored
 from emocascade.llm.text_arrays import FOLDED_VALUES, LETTER_WORD, find_words, gram_hashes, text_slices, word_hashes
 from emocascade.sources.tables import read_table
 
@@ -150,9 +150,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that copy a benchmark item."""
-    leaking = _leaks(docs, benchmark).select(F.col("text_key").alias("_text_key")).distinct()
-    return docs.withColumn("_text_key", _text_key()).join(leaking, "_text_key", "left_anti").drop("_text_key")
+    """``docs`` without the documents that copy a benchmark item.
+
+    Texts that are NULL, empty or too short to copy one stay, and so do repeated rows of clean texts.
+    """
+    key = free_name(docs)
+    leaking = _leaks(docs, benchmark).select(F.col("text_key").alias(key)).distinct()
+    return docs.withColumn(key, _text_key()).join(leaking, key, "left_anti").select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -148,11 +148,11 @@ class QualityModel(NamedTuple):
     vectors: np.ndarray
     network: Network
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """``docs`` with ``score``, 0 to 1, higher where label 1 is likelier.
 
         NULL and empty texts get the score of a text without words; repeated rows get
-        equal scores. An earlier ``score`` column is replaced.
+        equal scores. An earlier column of that ``name`` is replaced.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
 
@@ -160,7 +160,7 @@ class QualityModel(NamedTuple):
         def score(text: pa.Array) -> pa.Array:
             return pa.array(model.value.network.probabilities(pool_texts(text, model.value.vectors)))
 
-        return docs.withColumn("score", score("text"))
+        return docs.withColumn(name, score("text"))
 
 
 def is_held_out(doc_id: str = "doc_id") -> F.Column:

@@ -146,7 +146,10 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every match in ``text`` replaced by ``mark``; overlapping matches become one mark."""
+    """``docs`` with every match in ``text`` replaced by ``mark``; overlapping matches become one mark.
+
+    NULL texts stay NULL, other columns stay as they are, and repeated rows give repeated results.
+    """
 
     @F.arrow_udf("string")
     def redact(text: pa.Array) -> pa.Array:

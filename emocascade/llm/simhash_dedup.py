@@ -28,7 +28,7 @@ from pyspark.sql.types import LongType
 from xxhash import xxh64_intdigest
 
 from emocascade.llm.components import connected_components
-from emocascade.llm.storage import stored
+from emocascade.llm.storage import free_name, stored
 from emocascade.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -182,9 +182,9 @@ def keep_one_per_group(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits:
     """
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     chosen = _with_roots(docs, shingle, max_bits).groupBy("root").agg(F.min(order).alias("one")).select("one.text_key")
-    keyed = docs.withColumn("_text_key", _text_key())
-    kept = keyed.join(chosen.withColumnRenamed("text_key", "_text_key"), "_text_key", "left_semi")
-    return kept.dropDuplicates(["_text_key"]).drop("_text_key")
+    key = free_name(docs)
+    kept = docs.withColumn(key, _text_key()).join(chosen.withColumnRenamed("text_key", key), key, "left_semi")
+    return kept.dropDuplicates([key]).select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,10 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emocascade.llm.storage import stored
+from emocascade.llm.storage import free_name, stored
 from emocascade.sources.tables import read_table
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -159,8 +159,18 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def take_mix(docs: DataFrame) -> DataFrame:
-    """The documents that the mix takes, with ``copies``, how often it takes each."""
-    mixed = mix_sources(docs).select(F.col("text_key").alias("_text_key"), "copies")
-    copies = mixed.groupBy("_text_key").agg(F.max("copies").alias("copies")).where("copies > 0")
-    keyed = docs.drop("copies").withColumn("_text_key", F.xxhash64("doc_id", "text"))
-    return keyed.join(copies, "_text_key").drop("_text_key")
+    """The documents that the mix takes, with ``copies``, how often it takes each.
+
+    Repeated rows share what was drawn for them as evenly as whole copies allow. An
+    earlier ``copies`` column is replaced. Texts without words take no room in the mix,
+    and are drawn like others.
+    """
+    docs = docs.drop("copies")
+    key = free_name(docs)
+    drawn, rows, place = (f"{key}_{name}" for name in ("drawn", "rows", "place"))
+    mixed = mix_sources(docs).groupBy(F.col("text_key").alias(key))
+    mixed = mixed.agg(F.sum("copies").alias(drawn), F.count(F.lit(1)).alias(rows)).where(F.col(drawn) > 0)
+    taken = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(mixed, key)
+    taken = taken.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    share = F.expr(f"int(`{drawn}` div `{rows}` + if(`{place}` <= `{drawn}` % `{rows}`, 1, 0))")
+    return taken.withColumn("copies", share).where("copies > 0").select(*docs.columns, "copies")

@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame
 from emocascade.sources.storage import new_work_dir
 
 
+def free_name(df: DataFrame) -> str:
+    """A column name that ``df`` doesn't have: longer than all of its own."""
+    return "_" + max(df.columns, key=len)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Writes ``df`` as Parquet under ``spark.checkpoint.dir`` and reads it back.
 
