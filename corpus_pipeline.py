@@ -3,6 +3,10 @@
 Each stage is ``(name, function)``. A function takes the session, the documents left
 so far and the folder of the other tables, and returns the documents it keeps;
 ``run`` writes each stage's result as Parquet and hands on what it reads back.
+
+Every stage keeps the columns that it gets, whatever their names. Documents with a NULL
+or empty text count as texts without words. Of repeated rows one stays, since
+they are near-duplicates. Without documents, all stages return an empty table.
 """
 
 from __future__ import annotations
@@ -15,14 +19,15 @@ from emocascade.llm.quality_classifier import KEEP_SCORE, fit_quality
 from emocascade.llm.secret_scan import redact_secrets
 from emocascade.llm.simhash_dedup import keep_one_per_group
 from emocascade.llm.source_mixing import take_mix
-from emocascade.llm.storage import stored
+from emocascade.llm.storage import free_name, stored
 from emocascade.sources.tables import read_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
-    scored = fit_quality(docs, read_table(spark, tables_dir, "labels")).score(docs)
-    return scored.where(F.col("score") >= KEEP_SCORE).select(*docs.columns)
+    score = free_name(docs)
+    scored = fit_quality(docs, read_table(spark, tables_dir, "labels")).score(docs, score)
+    return scored.where(F.col(score) >= KEEP_SCORE).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,8 +41,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replaces credentials in the texts; ``n_chars`` follows."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replaces credentials in the texts; ``n_chars`` follows, if there is one."""
+    masked = redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
