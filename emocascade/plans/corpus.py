@@ -15,7 +15,7 @@ from emocascade.functions.labels import SCORED_EMOTIONS
 from emocascade.operators.features import Vectorizer, fit_vectorizer
 from emocascade.operators.head import DenseHead, head_from_sheet
 from emocascade.operators.scoring import LinearModel, ScoringSpec, model_version, weighed_terms
-from emocascade.sources.tables import corpus_documents, corpus_texts, read_table
+from emocascade.sources.tables import corpus_documents, corpus_texts, on_all_cores, read_table
 
 NEW_VERSION = "v2"
 OLD_VERSION = "v1"
@@ -37,13 +37,13 @@ def corpus_vectorizer(spark: SparkSession, tables_dir: str, ngram_mode: str = "s
     N is the row count of the table itself, read before any shuffle.
     """
     n_docs = read_table(spark, tables_dir, "annotations").count()
-    return fit_vectorizer(unsorted_corpus(spark, tables_dir), ngram_mode, n_docs=n_docs)
+    return fit_vectorizer(on_all_cores(unsorted_corpus(spark, tables_dir)), ngram_mode, n_docs=n_docs)
 
 
 def model_vectorizer(spark: SparkSession, tables_dir: str, specs: Sequence[ScoringSpec]) -> Vectorizer:
     """:func:`corpus_vectorizer` for the terms that the models weigh; scoring reads no others."""
     n_docs = read_table(spark, tables_dir, "annotations").count()
-    return fit_vectorizer(unsorted_corpus(spark, tables_dir), n_docs=n_docs, terms=weighed_terms(specs))
+    return fit_vectorizer(on_all_cores(unsorted_corpus(spark, tables_dir)), n_docs=n_docs, terms=weighed_terms(specs))
 
 
 def saved_model(spark: SparkSession, tables_dir: str, version: str = NEW_VERSION) -> LinearModel:

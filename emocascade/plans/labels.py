@@ -15,7 +15,7 @@ from emocascade.operators import sampling
 from emocascade.operators.head import weight_sheet_parameters
 from emocascade.sources import artifacts
 from emocascade.sources.storage import new_work_dir
-from emocascade.sources.tables import gold_emotion_inputs, latest_answers, read_table
+from emocascade.sources.tables import gold_emotion_inputs, latest_answers, on_all_cores, read_table
 
 VAL_FRAC = 0.2
 HOLDOUT_K = 3
@@ -26,8 +26,8 @@ STATUS_OK, STATUS_UNLABELLED, STATUS_INVALID = "ok", "unlabelled", "invalid"
 
 def targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(doc_id, label, y)``: one row per non-NULL trained-label cell."""
-    ann = read_table(spark, tables_dir, "annotations").withColumnRenamed("row_id", "doc_id")
-    return sampling.unpivot_targets(ann, "doc_id", TRAINED_LABELS)
+    ann = read_table(spark, tables_dir, "annotations").select(F.col("row_id").alias("doc_id"), *TRAINED_LABELS)
+    return sampling.unpivot_targets(on_all_cores(ann), "doc_id", TRAINED_LABELS)
 
 
 def label_targets(spark: SparkSession, tables_dir: str) -> DataFrame:

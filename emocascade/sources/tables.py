@@ -17,6 +17,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def on_all_cores(df: DataFrame) -> DataFrame:
+    """``df``, dealt out anew only if its files make fewer tasks than there are cores.
+
+    A small table is often one file with one row group, and all work on it would
+    run in one task. Large tables are read where they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+
+
 def corpus_texts(annotations: DataFrame) -> DataFrame:
     """One document per annotations row: ``(doc_id, text)``, NULL text as empty.
 
