@@ -92,9 +92,12 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, training_rows:
     table = table.withColumns(
         {"suffix": F.substring_index("host", ".", -1), "label": (F.col("found.verdict") == "block").cast("double")}
     )
-    # The rate by suffix is smoothed towards one half, so rare suffixes say little.
-    rates = table.groupBy("suffix").agg(((F.sum("label") + 5) / (F.count("label") + 10)).alias("suffix_rate"))
-    table = table.join(rates.withColumn("suffix_rate", F.coalesce("suffix_rate", F.lit(0.5))), "suffix")
+    # A suffix whose rules all agree says nothing about its other urls, and a url's own label nothing about itself.
+    # The rate is smoothed towards one half, so rare suffixes say little.
+    rates = table.groupBy("suffix").agg(F.sum("label").alias("blocked"), F.count("label").alias("judged"))
+    rate = F.expr("(blocked - coalesce(label, 0) + 5) / (judged - if(label IS NULL, 0, 1) + 10)")
+    mixed = (F.col("blocked") > 0) & (F.col("blocked") < F.col("judged"))
+    table = table.join(rates, "suffix").withColumn("suffix_rate", F.when(mixed, rate).otherwise(0.5))
     inputs = VectorAssembler(inputCols=[*features, "suffix_rate"], outputCol="features").transform(table)
     known = inputs.where("label is not null").orderBy(F.xxhash64("url"), "page_id").limit(training_rows)
     known = known.select("features", "label").persist()

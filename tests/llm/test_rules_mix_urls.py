@@ -177,3 +177,14 @@ def test_trees_learn_from_rules(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string")
     got = judge_urls(pages, rules).where("rule is null").collect()
     assert np.mean([(r.verdict == "block") == bool(r.page_id % 2) for r in got]) > 0.95
+
+
+def test_hosts_under_a_one_sided_suffix_are_judged_by_their_urls(spark):
+    """Made-up urls: rules only ever block .com urls, and no rule names the hosts whose urls are held out."""
+    rules = (Rule("bad.com", "/", "block"), Rule("good.org", "/", "allow"), Rule("mixed.net", "/9", "block"), Rule("mixed.net", "/about", "allow"))
+    pick, rows = random.Random(1), []
+    for i in range(1200):
+        host, long = (("bad.com", True), ("good.org", False), ("mixed.net", i % 8 < 4), ("other.com", i % 8 < 4))[i % 4]
+        rows.append((2 * i + long, f"http://{host}/{'9' * pick.randint(8, 14) if long else 'about-us'}"))
+    got = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).where("rule is null").collect()
+    assert len(got) == 300 and np.mean([(r.verdict == "block") == bool(r.page_id % 2) for r in got]) > 0.95
