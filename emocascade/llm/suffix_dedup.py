@@ -41,7 +41,7 @@ from emocascade.sources.tables import read_table
 
 LENGTH_BYTES = 400
 TRIGGER_BYTES = 24
-BLOCK = 16
+BLOCK = 32
 #: Every byte is a unit with several 64-bit values, so texts are taken in smaller slices than for words.
 SLICE_BYTES = 1 << 18
 
