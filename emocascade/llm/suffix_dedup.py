@@ -36,7 +36,7 @@ from emocascade.llm.repeats import (
     with_text_key,
 )
 from emocascade.llm.text_arrays import BYTE_VALUES, RollingHash, TextSlice, signed, text_slices
-from emocascade.llm.storage import stored
+from emocascade.llm.storage import release_shuffles, stored
 from emocascade.sources.tables import read_table
 
 LENGTH_BYTES = 400
@@ -135,11 +135,16 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH_BYTES, trigger
     can split a character, so they are binary. NULL and empty texts have no bytes.
     Repeated rows are repeated text. Other columns of ``docs`` are not used.
     """
+    spark = docs.sparkSession
     docs = with_text_key(docs.select("doc_id", "text"))
     texts = docs.select(TEXT_KEY, "text")
+    release_shuffles(spark)
     phrases = repeated_runs(texts, _bytes, length, trigger, SLICE_BYTES)
+    release_shuffles(spark)
     blocks = settle(stored(_suffix_blocks(texts, phrases.mixed, length, trigger)), "core", ["before", "after"])
+    release_shuffles(spark)
     suffixes = settle(stored(_suffixes(blocks.mixed)), "core", ["rest"])
+    release_shuffles(spark)
     spans = phrases.whole.union(blocks.whole).union(suffixes.whole)
     joined = docs.join(by_text(spans), TEXT_KEY, "left").drop(TEXT_KEY)
     numbers = [StructField(name, LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
