@@ -7,6 +7,10 @@ shards of bounded size, sorted arrays of n-grams with their probabilities, and t
 documents are scored with one shard after the other.
 Each occurrence is scored as if the corpus did not hold it; otherwise odd texts would
 predict themselves.
+
+Perplexity is taken per word, not per byte: marks repeated after every word soon become
+predictable bytes, but each word still costs more than in plain text. Only words with a
+letter or digit count, so marks between words add to the cost and not to the words.
 A document fails if its perplexity lies outside its language's band, which is taken
 from how perplexity is spread over all documents.
 """
@@ -21,27 +25,32 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emocascade.llm.storage import stored
-from emocascade.llm.text_arrays import SPACED_WORD, TextSlice, find_words, gram_hashes, mix, text_slices, word_hashes
+from emocascade.llm.text_arrays import LETTER_WORD, SPACED_WORD, TextSlice, find_words, gram_hashes, mix, text_slices, word_hashes
 from emocascade.sources.tables import read_table
 
 #: Bytes of an n-gram; six and the language's number fit a 64-bit integer.
 ORDER = 6
 #: N-grams of the model that are broadcast at once, about.
 SHARD_GRAMS = 4_000_000
+#: N-grams that a task collects before it adds up equal ones.
+MERGE_GRAMS = 1_000_000
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: How far the band reaches beyond the median: so many times as far as the middle 90 percent do.
-BAND = 4.0
+#: How far the band reaches beyond the median, in distances from the median to the quartile on that side.
+#: Text that resembles other documents is predictable without being bad, so the lower limit is farther away.
+BAND_BELOW = 10.0
+BAND_ABOVE = 5.0
 
 _MARKS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
-STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lettered long"
 
 
 def language_number(lang: F.Column) -> F.Column:
-    """0 to 676: the first two letters of a language code; 0 for NULL and anything else."""
-    code = F.regexp_extract(F.lower(F.coalesce(lang, F.lit(""))), "^([a-z]{2})([^a-z]|$)", 1)
-    return F.when(code == "", 0).otherwise((F.ascii(code) - 97) * 26 + F.ascii(F.substring(code, 2, 1)) - 96).cast("int")
+    """A number under 2**15 for each code of two or three letters; 0 for NULL and anything else."""
+    code = F.regexp_extract(F.lower(F.coalesce(lang, F.lit(""))), "^([a-z]{2,3})([^a-z]|$)", 1)
+    letters = [F.greatest(F.lit(0), F.ascii(F.substring(code, k, 1)) - 96) for k in (1, 2, 3)]
+    return ((letters[0] * 27 + letters[1]) * 27 + letters[2]).cast("int")
 
 
 def _grams(part: TextSlice, language: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +81,9 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
             language = batch.column("language").to_numpy()
             for part in text_slices(batch.column("text")):
                 parts.append(np.unique(_grams(part, language)[1], return_counts=True))
-                if sum(len(grams) for grams, _ in parts) > SHARD_GRAMS:
+                if sum(len(grams) for grams, _ in parts) > 2 * len(parts[0][0]) + MERGE_GRAMS:
+                    parts = [merged(parts)]
+                if len(parts[0][0]) > SHARD_GRAMS:
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged(parts)], names=["gram", "n"])
                     parts = []
         if parts:
@@ -84,7 +95,7 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
 
 def _suffix(size: int) -> F.Column:
     """The last ``size`` bytes of an n-gram, with its language."""
-    return F.col("gram").bitwiseAND(F.lit(1023 << 8 * ORDER | (1 << 8 * size) - 1))
+    return F.col("gram").bitwiseAND(F.lit(0x7FFF << 8 * ORDER | (1 << 8 * size) - 1))
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
@@ -134,8 +145,11 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     return lower
 
 
-def log_perplexity(docs: DataFrame) -> DataFrame:
-    """``(row_key, log_perplexity)`` for each different row of ``docs`` (``row_key, language, text``)."""
+def text_costs(docs: DataFrame) -> DataFrame:
+    """``(row_key, cost)`` for each different row of ``docs`` (``row_key, language, text``).
+
+    The cost is the negative log probability of all n-grams of the text.
+    """
     counts = stored(count_ngrams(docs))
     model = kneser_ney(counts)
     n_shards = max(1, -(-counts.count() // SHARD_GRAMS))
@@ -148,11 +162,11 @@ def log_perplexity(docs: DataFrame) -> DataFrame:
         arrays.unpersist()
         scored = part if scored is None else scored.union(part)
     # Repeated rows have equal scores, one for each shard.
-    return scored.groupBy("row_key").agg((-F.sum("score") * n_shards / F.count(F.lit(1))).alias("log_perplexity"))
+    return scored.groupBy("row_key").agg((-F.sum("score") * n_shards / F.count(F.lit(1))).alias("cost"))
 
 
 def _shard_scores(arrays):
-    """A function of text and language: the part of the mean log probability that one shard's n-grams give."""
+    """A function of text and language: the part of the log probability that one shard's n-grams give."""
 
     @F.arrow_udf("double")
     def score(text: pa.Array, language: pa.Array) -> pa.Array:
@@ -164,8 +178,7 @@ def _shard_scores(arrays):
                 found, which = np.unique(grams, return_inverse=True)
                 at = np.minimum(np.searchsorted(known, found), len(known) - 1)
                 values = np.where(known[at] == found, log_p[at], 0)[which]
-                n_rows = part.hi - part.lo
-                out[part.lo : part.hi] = np.bincount(row, values, n_rows) / np.maximum(np.bincount(row, minlength=n_rows), 1)
+                out[part.lo : part.hi] = np.bincount(row, values, part.hi - part.lo)
         return pa.array(out)
 
     return score
@@ -186,6 +199,8 @@ def text_statistics(text: pa.Array) -> dict[str, np.ndarray]:
 
         out["word_chars"][rows] = total(SPACED_WORD[part.data] & ((part.data & 0xC0) != 0x80))
         out["n_symbols"][rows] = total(_MARKS[part.data])
+        letters = np.concatenate(([0], np.cumsum(LETTER_WORD[part.data])))
+        out["n_lettered"][rows] = total(letters[words.ends] > letters[words.starts], words.bounds)
 
         at, windows = gram_hashes(hashes, words.bounds, 3)
         row = np.searchsorted(words.bounds, at, "right") - 1
@@ -209,7 +224,8 @@ def apply_rules(docs: DataFrame) -> DataFrame:
 
     ``base_failed``: under ``MIN_WORDS`` words, or over ``MAX_REPEATED_PERCENT`` percent of
     the words in repeated windows of three. ``kept``: neither that nor outside the band of
-    perplexity. NULL and empty texts have counts of 0 and fail. Rows without a known
+    perplexity. ``n_lettered`` counts the words with a letter or digit, by which
+    ``log_perplexity`` is taken; where a script sets no spaces between words, the band is wide. NULL and empty texts have counts of 0 and fail. Rows without a known
     language share a model. Repeated rows have equal results. Other columns are not used.
     """
 
@@ -221,16 +237,19 @@ def apply_rules(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", "text", language_number(F.col("lang")).alias("language"))
     keyed = keyed.withColumn("row_key", F.xxhash64("doc_id", "text", "language"))
     statistics = keyed.select("doc_id", "language", "row_key", measure("text").alias("m")).select("doc_id", "language", "row_key", "m.*")
-    measured = stored(statistics.join(log_perplexity(keyed), "row_key").drop("row_key"))
+    per_word = F.col("cost") / F.greatest(F.lit(1), F.col("n_lettered"))
+    measured = stored(
+        statistics.join(text_costs(keyed), "row_key").withColumn("log_perplexity", per_word).drop("row_key", "cost")
+    )
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     spread = (
         measured.where(~base_failed)
         .groupBy("language")
-        .agg(F.percentile_approx("log_perplexity", [0.05, 0.5, 0.95], 1000).alias("q"))
+        .agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 1000).alias("q"))
         .select(
             "language",
-            (F.col("q")[1] - BAND * (F.col("q")[1] - F.col("q")[0]) - 0.01).alias("low"),
-            (F.col("q")[1] + BAND * (F.col("q")[2] - F.col("q")[1]) + 0.01).alias("high"),
+            (F.col("q")[1] - BAND_BELOW * (F.col("q")[1] - F.col("q")[0]) - 0.01).alias("low"),
+            (F.col("q")[1] + BAND_ABOVE * (F.col("q")[2] - F.col("q")[1]) + 0.01).alias("high"),
         )
     )
     inside = F.col("log_perplexity").between(F.col("low"), F.col("high"))

@@ -12,6 +12,7 @@ import pytest
 from emocascade.llm import perplexity_rules
 from emocascade.llm.perplexity_rules import ORDER, apply_rules, count_ngrams, kneser_ney
 from emocascade.llm.source_mixing import balance, mix_sources, source_targets, take_mix
+from emocascade.llm.text_arrays import text_slices
 from emocascade.llm.url_filter import Rule, judge_urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -101,12 +102,46 @@ def test_senseless_words_stand_out(spark):
 
 
 def test_shards_add_up(spark, monkeypatch):
-    """If every n-gram has a probability of 1/2, so has every text, also in several shards and for repeated rows."""
+    """If every n-gram has a probability of 1/2, a text costs ln 2 for each, also in several shards and for repeated rows."""
     monkeypatch.setattr(perplexity_rules, "SHARD_GRAMS", 30)
     monkeypatch.setattr(perplexity_rules, "kneser_ney", lambda counts: counts.selectExpr("gram", "0.5D AS p_without"))
     rows = [(1, 5, "some words in a row, and some more of them"), (2, 6, "others are elsewhere, in another text")]
-    got = perplexity_rules.log_perplexity(spark.createDataFrame([*rows, rows[0]], "row_key long, language int, text string"))
-    assert {r.row_key: r.log_perplexity for r in got.collect()} == pytest.approx({1: np.log(2), 2: np.log(2)})
+    got = perplexity_rules.text_costs(spark.createDataFrame([*rows, rows[0]], "row_key long, language int, text string"))
+    want = {key: np.log(2) * (len(text) - ORDER + 1) for key, _, text in rows}
+    assert {r.row_key: r.cost for r in got.collect()} == pytest.approx(want)
+
+
+def test_counts_are_merged_within_tasks(spark, monkeypatch):
+    monkeypatch.setattr(perplexity_rules, "MERGE_GRAMS", 20)
+    monkeypatch.setattr(perplexity_rules, "SHARD_GRAMS", 60)
+    monkeypatch.setattr(perplexity_rules, "text_slices", lambda column: text_slices(column, 50))
+    pick = random.Random(6)
+    texts = ["".join(pick.choices("abc", k=40)) for _ in range(60)]
+    docs = spark.createDataFrame([(t, 1) for t in texts], "text string, language int").coalesce(1)
+    want = Counter(t[i : i + ORDER].encode() for t in texts for i in range(len(t) - ORDER + 1))
+    assert {r.gram: r.n for r in count_ngrams(docs).collect()} == {1 << 8 * ORDER | int.from_bytes(g): n for g, n in want.items()}
+
+
+def test_each_language_has_its_number(spark):
+    codes = ["en", "de-AT", "DE", "fil", "yue", "eng", "x", "abcd", "", None]
+    docs = spark.createDataFrame([(i, c) for i, c in enumerate(codes)], "i int, lang string")
+    numbers = {r.i: r.n for r in docs.select("i", perplexity_rules.language_number(docs.lang).alias("n")).collect()}
+    assert numbers[1] == numbers[2] and [numbers[i] for i in (6, 7, 8, 9)] == [0] * 4
+    assert len({numbers[i] for i in (0, 1, 3, 4, 5, 6)}) == 6 and max(numbers.values()) < 1 << 15
+
+
+def test_marks_around_words_stand_out(spark):
+    """Texts made up for the test: plain ones, and a few with marks after or between all words."""
+    pick = random.Random(9)
+    words = ["".join(pick.choices("abcdefghilmnorstu", k=pick.randint(2, 8))) for _ in range(2000)]
+    plain = lambda: pick.choices(words, k=pick.randint(80, 200))
+    rows = [(i, " ".join(plain())) for i in range(300)]
+    rows += [(300 + i, " ".join(w + "%&$#"[len(w) % 4] * 3 for w in plain())) for i in range(10)]
+    rows += [(310 + i, " | ".join(plain())) for i in range(10)]
+    got = apply_rules(spark.createDataFrame([(*r, "fil") for r in rows], "doc_id long, text string, lang string")).collect()
+    kept = {r.doc_id for r in got if r.kept}
+    assert not any(r.base_failed for r in got) and not kept & set(range(300, 320))
+    assert len(kept) >= 0.98 * 300
 
 
 def test_targets():
