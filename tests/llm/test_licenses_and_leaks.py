@@ -7,7 +7,17 @@ import re
 
 import numpy as np
 
-from emocascade.llm.decontamination import align, drop_leaks, find_leaks, highest_score
+from emocascade.llm.decontamination import (
+    LEAST_SHARE,
+    LEAST_WORDS,
+    align,
+    drop_leaks,
+    find_leaks,
+    find_passages,
+    find_seeds,
+    highest_score,
+    pair_up,
+)
 from emocascade.llm.license_scan import PHRASES, TEMPLATES, document_licenses, scan_licenses
 
 
@@ -104,3 +114,34 @@ def test_lone_edited_and_partial_copies(spark):
     bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, bench).collect()} == {(0, 0), (1, 1), (2, 2)}
     assert [r.doc_id for r in drop_leaks(docs, bench).collect()] == [3]
+
+
+def test_phrase_of_all_items_and_texts(spark):
+    """Texts made up for the test: all hold one phrase, and some an edited copy that keeps no other n-gram."""
+    pick = random.Random(11)
+    some = lambda n: [f"{pick.choice('abc')}{pick.randrange(3000)}" for _ in range(n)]
+    phrase = "which of the following is".split()
+    items = [phrase + some(pick.randint(12, 40)) for _ in range(40)]
+    texts = []
+    for i in range(160):
+        text = some(30) + phrase + some(60)
+        if i % 8 == 0:
+            # Every fourth word after the phrase is changed: runs of three are left.
+            text[30:35] = [w if k < 6 or k % 4 else "changed" for k, w in enumerate(items[i // 8])]
+        texts.append(text)
+    number = {w: k for k, w in enumerate({w for t in items + texts for w in t})}
+    coded = lambda t: np.array([number[w] for w in t])
+    want = set()
+    for i, text in enumerate(texts):
+        for j, item in enumerate(items):
+            score = align(coded(text), coded(item))
+            if score >= LEAST_SHARE * len(item) or score >= LEAST_WORDS:
+                want.add((i, j))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(j, " ".join(t)) for j, t in enumerate([*items, items[0]])], "item_id long, text string")
+    repeated = {(i, 40) for i, j in want if j == 0}
+    assert len(want) >= 15 and {(r.doc_id, r.item_id) for r in find_leaks(docs, bench).collect()} == want | repeated
+
+    seeds = find_seeds(bench.where("item_id < 40").selectExpr("item_id AS item", "text"))
+    pairs = pair_up(find_passages(docs, seeds).selectExpr("*", "doc_id AS place"), seeds)
+    assert len(want) <= pairs.count() < len(texts) * len(items) / 5
