@@ -37,13 +37,10 @@ PROMPT_SCHEMA = "prompt_id bigint, session_id bigint, text string, typed_at time
 
 
 def prompt_stream(spark: SparkSession, tables_dir: str, name: str = "prompts") -> DataFrame:
-    """Prompts as a file stream over ``<tables_dir>/<name>.parquet``."""
-    return (
-        spark.readStream.schema(PROMPT_SCHEMA)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 64)
-        .parquet(tables_dir)
-    )
+    """Prompts as a file stream over ``<tables_dir>/<name>.parquet``: one file or a folder of files."""
+    # A stream takes a single file only through a pattern; this one matches nothing but the name.
+    path = f"{tables_dir.rstrip('/')}/{{{name}}}.parquet"
+    return spark.readStream.schema(PROMPT_SCHEMA).option("maxFilesPerTrigger", 64).parquet(path)
 
 
 def frozen_model(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[Vectorizer, ScoringSpec, DataFrame, str]:

@@ -73,3 +73,15 @@ def test_swapped_csv_columns_fail(spark, work_dir):
 def test_tokenising_moves_no_text(spark, small_dir):
     for job in (featurize.tokenize_corpus, featurize.corpus_ngrams, featurize.complete_ngrams):
         assert "Exchange" not in job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+
+
+def streamed_prompts(spark, tables_dir: str, out_dir: str) -> set[int]:
+    found = scorer.run_stream(spark, scorer.prompt_stream(spark, tables_dir), lambda prompts: prompts, out_dir)
+    return {r["prompt_id"] for r in found.collect()}
+
+
+def test_a_stream_reads_prompts_stored_as_a_folder_of_files(spark, work_dir):
+    # The prompts are made up for the test.
+    made = spark.range(6).selectExpr("id AS prompt_id", "0L AS session_id", "'hi' AS text", "now() AS typed_at", "now() AS received_at")
+    made.where("prompt_id < 4").repartition(2).write.parquet(f"{work_dir}/prompts.parquet")
+    assert streamed_prompts(spark, work_dir, f"{work_dir}/out") == {0, 1, 2, 3}
