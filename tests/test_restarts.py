@@ -85,3 +85,5 @@ def test_a_stream_reads_prompts_stored_as_a_folder_of_files(spark, work_dir):
     made = spark.range(6).selectExpr("id AS prompt_id", "0L AS session_id", "'hi' AS text", "now() AS typed_at", "now() AS received_at")
     made.where("prompt_id < 4").repartition(2).write.parquet(f"{work_dir}/prompts.parquet")
     assert streamed_prompts(spark, work_dir, f"{work_dir}/out") == {0, 1, 2, 3}
+    made.where("prompt_id >= 3").write.mode("append").parquet(f"{work_dir}/prompts.parquet")
+    assert streamed_prompts(spark, work_dir, f"{work_dir}/out") == {0, 1, 2, 3, 4, 5}
