@@ -17,10 +17,17 @@ def test_scoring_has_no_python_udf_and_no_single_partition_window(spark, small_d
 
 def test_term_counts_need_no_exchange_after_the_text_shuffle(spark, small_dir):
     plan = physical(featurize.term_frequency(spark, small_dir))
-    # One exchange: the raw text by doc_id. The per-document aggregate reuses it.
+    # One exchange: the raw text by doc_id. Each document's terms are counted where it lies.
     assert plan.count("Exchange") == 1
 
 
+def test_no_task_gathers_the_terms_of_many_documents(spark, small_dir):
+    plan = physical(featurize.term_frequency(spark, small_dir))
+    assert "Aggregate" not in plan
+    # A fixed number of partitions is not put together by size.
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def broadcast_subtrees(plan: str) -> list[str]:
     """The text of every subtree rooted at a BroadcastExchange."""
     lines = plan.splitlines()
