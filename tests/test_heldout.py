@@ -65,6 +65,14 @@ def test_an_epoch_leaves_the_design_table_in_place(spark):
     design.unpersist()
 
 
+def test_the_design_table_holds_a_document_once_for_all_labels(spark):
+    rows = [(label, doc, doc % 2, "train") for label in ("joy", "anger", "fear") for doc in (1, 2)]
+    rows = spark.createDataFrame(rows, "label string, doc_id bigint, y int, split string")
+    features = spark.createDataFrame([(1, "a", 2.0), (1, "b", 1.0), (2, "a", 1.0), (3, "a", 1.0)], "doc_id bigint, term string, x double")
+    kept = sorted(tuple(r) for r in tr.design_table(rows, features).collect())
+    assert kept == [(1, "a", 2.0), (1, "b", 1.0), (2, "a", 1.0)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     class Cluster:
         class conf:
