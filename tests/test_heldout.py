@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,3 +85,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         storage.checkpoint_root(Cluster)
+
+
+def test_converged_models_are_fitted_side_by_side(spark, monkeypatch):
+    from pyspark.ml.classification import LogisticRegression
+
+    from emocascade.operators.solver import fit_per_label
+
+    rows = [(label, doc, doc % 2, "train") for label in ("joy", "anger") for doc in range(4)]
+    rows = spark.createDataFrame(rows, "label string, doc_id bigint, y int, split string")
+    features = spark.createDataFrame([(d, "ab"[d % 2], 1.0) for d in range(4)], "doc_id bigint, term string, x double")
+    both, fit = threading.Barrier(2, timeout=60), LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, data: (both.wait(), fit(self, data))[1])
+    losses, _, heads = fit_per_label(rows, features, ["joy", "anger"], max_iter=5)
+    assert [(r["label"], r["n_train"]) for r in losses.collect()] == [("joy", 4), ("anger", 4)]
+    assert heads.count() == 2
