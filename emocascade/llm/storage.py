@@ -21,13 +21,3 @@ def stored(df: DataFrame) -> DataFrame:
     path = new_work_dir(df.sparkSession, "llm")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Lets Spark delete the shuffle files of steps whose results are stored.
-
-    Spark deletes them once nothing on the driver refers to them, and only a garbage
-    collection finds that out. A driver with little to do may not collect for a long
-    time, while the executors' disks fill up.
-    """
-    spark.sparkContext._jvm.System.gc()

@@ -36,7 +36,8 @@ from emocascade.llm.repeats import (
     with_text_key,
 )
 from emocascade.llm.text_arrays import BYTE_VALUES, RollingHash, TextSlice, signed, text_slices
-from emocascade.llm.storage import release_shuffles, stored
+from emocascade.llm.storage import stored
+from emocascade.sources.storage import release_shuffles
 from emocascade.sources.tables import read_table
 
 LENGTH_BYTES = 400

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emocascade.functions.math import logit_error, probability_error
+from emocascade.operators import sampling
 from emocascade.operators import training as tr
 from emocascade.plans.heldout import heldout_emotion_report, with_test_flag
 from emocascade.sources import storage
@@ -66,6 +67,23 @@ def test_an_epoch_leaves_the_design_table_in_place(spark):
     design.unpersist()
 
 
+def test_an_epoch_reads_its_rows_from_the_stored_tables_alone(spark, work_dir):
+    wide = spark.range(200).selectExpr("id AS doc_id", "cast(id % 2 AS int) AS joy", "cast(id % 3 = 0 AS int) AS anger")
+    wide.write.parquet(work_dir)
+    targets = sampling.unpivot_targets(spark.read.parquet(work_dir), "doc_id", ["joy", "anger"])
+    features = spark.range(200).select(F.col("id").alias("doc_id"), F.lit("a").alias("term"), F.lit(1.0).alias("x"))
+    design = tr.dealt_out(tr.design_table(targets, features))
+    weights = tr.by_term(spark.createDataFrame([("joy", "a", 1.0)], "label string, term string, weight double"), ["joy", "anger"])
+    errors = tr.wide_logits(targets.persist(), design, weights, ["joy", "anger"]).withColumn("e", F.col("z") - F.col("y"))
+    step = tr.gradient_update(weights, design, errors, ["joy", "anger"], 0.01, 200)
+    leaves = step._jdf.queryExecution().optimizedPlan().collectLeaves()
+    names = [leaves.apply(i).nodeName() for i in range(leaves.size())]
+    assert names.count("InMemoryRelation") == 3
+    assert not any("LogicalRelation" in name for name in names)
+    design.unpersist()
+    targets.unpersist()
+
+
 def test_the_design_table_holds_a_document_once_for_all_labels(spark):
     rows = [(label, doc, doc % 2, "train") for label in ("joy", "anger", "fear") for doc in (1, 2)]
     rows = spark.createDataFrame(rows, "label string, doc_id bigint, y int, split string")
