@@ -6,7 +6,8 @@ brings in words that no answered text has. The rounds end once nothing moves.
 
 Several runs share each round: a run sees its own set of answers, so answers can be
 hidden from it and predicted. Texts and words are dealt out by text once; a round ships only
-sums per word.
+sums per word. Its weights replace those of earlier rounds, so the disk that they take does not
+grow with the number of rounds.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emocascade.operators.features import BROADCAST_BYTES
-from emocascade.sources.storage import cut_lineage
+from emocascade.sources.storage import cut_lineage, new_work_dir, release_shuffles
 
 TOLERANCE = 0.001
+#: A round reads the weights of the round before from one folder and writes its own to the other.
+FOLDERS = 2
 
 
 def _sums(values: Column, size: int) -> Column:
@@ -69,7 +72,8 @@ def spread_answers(
     found_columns = ["run", "key", "size", F.col("new").alias("weights"), "given", moved]
     weighted = _total("weights") > 0
     given, found = state.where("given"), state.where("NOT given")
-    active, ended = list(runs), []
+    active, ended, number = list(runs), [], 0
+    folder = new_work_dir(spark, "answers")
     while active:
         asked = found.select("run", "key", "size", "weights", "given").where(F.col("run").isin(active))
         current = given.where(F.col("run").isin(active)).unionByName(asked)
@@ -78,11 +82,16 @@ def spread_answers(
         told = posts.join(F.broadcast(seen) if small else seen, "word").groupBy("run", "key").agg(by_text)
         asked = asked.join(told, ["run", "key"], "left").join(totals, "run")
         asked = asked.withColumn("logs", logs).withColumn("shares", shares).withColumn("new", new)
-        found = cut_lineage(asked.select(found_columns))
+        following, path = asked.select(found_columns), f"{folder}/{number % FOLDERS}"
+        following.write.mode("overwrite").parquet(path)
+        release_shuffles(spark)
+        found, number = spark.read.schema(following.schema).parquet(path), number + 1
         moves = dict(found.groupBy("run").agg(F.max("moved")).collect())
         done = [run for run in active if moves.get(run, 0.0) <= tolerance]
-        if done:
-            ended.append(found.where(F.col("run").isin(done)).select("run", "key", "weights"))
         active = [run for run in active if run not in done]
+        if done:
+            last = found.where(F.col("run").isin(done)).select("run", "key", "weights")
+            # Later rounds write over the folder.
+            ended.append(cut_lineage(last) if active else last)
     posts.unpersist()
     return reduce(DataFrame.union, ended)

@@ -154,6 +154,18 @@ def test_spread_answers(spark):
     assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in want)
 
 
+def test_rounds_leave_no_weights_behind(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr("emocascade.operators.answers.cut_lineage", lambda df: stored.append(df.columns) or df.checkpoint())
+    texts = spark.createDataFrame([("a", ["sun"]), ("b", ["sun", "sea"]), ("c", ["sea", "ice"]), ("d", ["ice"])], "key string, words array<string>")
+    answers = spark.createDataFrame([(0, "a", [1.0, 0.0])], "run int, key string, weights array<double>")
+    found = spread_answers(texts, answers, 2)
+    assert {r.key for r in found.collect()} == {"b", "c", "d"}
+    assert len(stored) == 2
+    folders = {file.rsplit("/", 2)[0] for file in found.inputFiles()}
+    assert len(folders) == 1
+
+
 def test_versions_are_kept_and_not_counted_twice(spark, work_dir):
     january, february, march = (datetime.date(2020, m, 1) for m in (1, 2, 3))
     rows = [(january, 1, "old words"), (january, 2, None), (february, 3, "new words"), (march, 4, "old")]
