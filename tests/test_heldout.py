@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from emocascade.functions.math import logit_error, probability_error
 from emocascade.operators import sampling
 from emocascade.operators import training as tr
+from emocascade.operators.features import fit_vectorizer
 from emocascade.plans.heldout import heldout_emotion_report, with_test_flag
 from emocascade.sources import storage
 
@@ -92,6 +93,20 @@ def test_the_design_table_holds_a_document_once_for_all_labels(spark):
     assert kept == [(1, "a", 2.0), (1, "b", 1.0), (2, "a", 1.0)]
 
 
+def test_training_on_texts_keeps_no_features(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "so so good"), (2, "so bad"), (3, ""), (4, "good")], "doc_id bigint, text string")
+    rows = [("joy", 1, 1, "train"), ("joy", 2, 0, "train"), ("joy", 3, 0, "validation"), ("anger", 2, 1, "train")]
+    rows = spark.createDataFrame(rows, "label string, doc_id bigint, y int, split string")
+    vec, stored, keep = fit_vectorizer(docs), [], tr.dealt_out
+    monkeypatch.setattr(tr, "dealt_out", lambda df: stored.append(df.columns) or keep(df))
+    found = []
+    for features in (tr.Texts(docs, vec), vec.transform(docs)):
+        run = tr.train_linear(rows, features, 4, ["joy", "anger"], max_epochs=2, check_every=1, early_stopping=False)
+        found.append({(r["label"], r["term"]): r["weight"] for r in run.weights.collect()})
+    assert found[0] == pytest.approx(found[1]) and len(found[0]) == 8
+    assert stored[:2] == [["label", "doc_id", "y", "split"], ["doc_id", "text"]]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     class Cluster:
         class conf:
